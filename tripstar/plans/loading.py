@@ -71,12 +71,17 @@ def batch_checks(staged: DataFrame) -> DataFrame:
     )
 
 
-def classify_deliveries(plan: DataFrame, checks: DataFrame) -> DataFrame:
-    """Add status ('loaded', 'rejected', 'skipped') and the batch counts to each delivery."""
+def classify_deliveries(plan: DataFrame, checks: DataFrame, validate: bool = True) -> DataFrame:
+    """Add status ('loaded', 'rejected', 'skipped') and the batch counts to each delivery.
+
+    With ``validate`` off every first delivery of a batch loads, invalid lines included
+    (their unresolvable keys stay NULL); this serves the single steps of a load.
+    """
     d = plan.join(checks, "batch_id", "left").fillna(0, ["rows_read", "invalid_rows"])
+    rejected = (F.col("invalid_rows") > 0) if validate else F.lit(False)
     status = (
         F.when(~F.col("first_of_batch"), F.lit("skipped"))
-        .when(F.col("invalid_rows") > 0, F.lit("rejected"))
+        .when(rejected, F.lit("rejected"))
         .otherwise(F.lit("loaded"))
     )
     return d.withColumn("status", status)

@@ -173,8 +173,11 @@ class Warehouse:
         return self._read(table, load_id, load_id).drop("load_id")
 
     # ---- loading -----------------------------------------------------------------------
-    def load(self, lines: DataFrame, deliveries: DataFrame) -> L.LoadOutcome:
-        """Apply ``deliveries`` (batch_id, attempt, received_at) with their ``lines`` in arrival order."""
+    def load(self, lines: DataFrame, deliveries: DataFrame, validate: bool = True) -> L.LoadOutcome:
+        """Apply ``deliveries`` (batch_id, attempt, received_at) with their ``lines`` in arrival order.
+
+        A batch with an invalid line is rejected whole unless ``validate`` is off.
+        """
         commit = self.last_commit()
         load_id = commit.load_id + 1
         star = self.star(commit)
@@ -186,7 +189,7 @@ class Warehouse:
         L.stage_lines(lines.join(batches, "batch_id", "left_semi")).write.mode("overwrite").parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
 
-        classified = L.classify_deliveries(plan, L.batch_checks(staged))
+        classified = L.classify_deliveries(plan, L.batch_checks(staged), validate)
         to_check = classified.where(F.col("first_of_batch")).select("batch_id")
         invalid = (
             staged.join(to_check, "batch_id", "left_semi")
