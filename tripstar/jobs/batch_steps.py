@@ -74,8 +74,11 @@ SELECT batch_id, line_no, region, origin_coord, destination_coord, parsed_dateti
 FROM ({PARSED_SQL})
 """
 
-VALIDATE_TRIP_BATCH_SQL = f"""
-WITH p AS ({BATCH_PARSED_SQL})
+
+def validate_sql(parsed_sql: str) -> str:
+    """(batch_id, line_no, reason) of every broken rule among the parsed lines of ``parsed_sql``."""
+    return f"""
+WITH p AS ({parsed_sql})
 SELECT batch_id, line_no, 'origin_point' AS reason FROM p
  WHERE origin_longitude IS NULL OR origin_latitude IS NULL OR length(origin_longitude) > 25 OR length(origin_latitude) > 25
 UNION ALL
@@ -86,6 +89,9 @@ UNION ALL SELECT batch_id, line_no, 'datasource_length' FROM p WHERE length(data
 UNION ALL SELECT batch_id, line_no, 'region_length' FROM p WHERE length(region) > 100
 """
 
+
+VALIDATE_TRIP_BATCH_SQL = validate_sql(BATCH_PARSED_SQL)
+
 DISTINCT_DATASOURCES_SQL = f"""
 SELECT row_number() OVER (ORDER BY first_line) AS seen_order, datasource, first_line
 FROM (SELECT datasource, min(line_no) AS first_line FROM ({BATCH_LINES_SQL}) GROUP BY datasource)

@@ -47,6 +47,7 @@ INVALID_LINES = T.StructType([
 
 COMMITS = T.StructType([
     T.StructField("kind", T.StringType()),
+    T.StructField("tag", T.StringType()),
     T.StructField("last_location_id", T.LongType()),
     T.StructField("last_source_id", T.LongType()),
     T.StructField("last_fact_id", T.LongType()),
@@ -66,6 +67,7 @@ TABLES = {
 @dataclass
 class Commit:
     load_id: int
+    tags: frozenset
     rewrite_id: int | None
     last_location_id: int
     last_source_id: int
@@ -123,8 +125,8 @@ class Warehouse:
         self._commit(0, "create", ids)
         return self
 
-    def _commit(self, load_id: int, kind: str, ids: dict) -> None:
-        row = [(kind, int(ids["last_location_id"]), int(ids["last_source_id"]), int(ids["last_fact_id"]))]
+    def _commit(self, load_id: int, kind: str, ids: dict, tag: str | None = None) -> None:
+        row = [(kind, tag, int(ids["last_location_id"]), int(ids["last_source_id"]), int(ids["last_fact_id"]))]
         self._write(self.spark.createDataFrame(row, COMMITS), "commits", load_id)
 
     def last_commit(self) -> Commit:
@@ -133,6 +135,7 @@ class Warehouse:
         rewrites = [r.load_id for r in rows if r.kind == "rewrite"]
         return Commit(
             load_id=last.load_id,
+            tags=frozenset(r.tag for r in rows if r.tag is not None),
             rewrite_id=rewrites[-1] if rewrites else None,
             last_location_id=last.last_location_id,
             last_source_id=last.last_source_id,
@@ -172,13 +175,45 @@ class Warehouse:
     def written(self, table: str, load_id: int) -> DataFrame:
         return self._read(table, load_id, load_id).drop("load_id")
 
+    def appended_facts(self, commit: Commit | None = None) -> DataFrame:
+        """Facts written by loads (not by the base star or a rewrite), as of ``commit``."""
+        commit = commit or self.last_commit()
+        return self._read("fact_trips", 1, commit.load_id).where(F.col("batch_id").isNotNull()).drop("load_id")
+
+    def side_path(self, name: str, load_id: int | None = None) -> str:
+        """Path of a table derived from the star and versioned by load (see ``side_table``)."""
+        return self._path(name, load_id)
+
+    def side_table(self, name: str, schema: T.StructType, commit: Commit | None = None) -> DataFrame | None:
+        """The latest committed version of a derived table, or None if none was written."""
+        commit = commit or self.last_commit()
+        try:
+            df = self.spark.read.schema(_with_load(schema)).option("basePath", self._path(name)).parquet(self._path(name))
+        except AnalysisException:
+            return None
+        df = df.where(F.col("load_id") <= commit.load_id)
+        latest = df.agg(F.max("load_id")).first()[0]
+        return None if latest is None else df.where(F.col("load_id") == latest).drop("load_id")
+
     # ---- loading -----------------------------------------------------------------------
-    def load(self, lines: DataFrame, deliveries: DataFrame, validate: bool = True) -> L.LoadOutcome:
+    def load(
+        self,
+        lines: DataFrame,
+        deliveries: DataFrame,
+        validate: bool = True,
+        tag: str | None = None,
+        before_commit=None,
+    ) -> L.LoadOutcome | None:
         """Apply ``deliveries`` (batch_id, attempt, received_at) with their ``lines`` in arrival order.
 
-        A batch with an invalid line is rejected whole unless ``validate`` is off.
+        A batch with an invalid line is rejected whole unless ``validate`` is off. A load with
+        a ``tag`` already committed (a replayed micro-batch) does nothing and returns None.
+        ``before_commit(outcome)`` runs after all rows are written and before the commit, so
+        tables derived from the load are published together with it.
         """
         commit = self.last_commit()
+        if tag is not None and tag in commit.tags:
+            return None
         load_id = commit.load_id + 1
         star = self.star(commit)
 
@@ -214,6 +249,16 @@ class Warehouse:
             .agg(F.sum("new_locations").alias("l"), F.sum("new_sources").alias("s"), F.sum("facts_added").alias("f"))
             .first()
         )
+        outcome = L.LoadOutcome(
+            load_id=load_id,
+            reports=self.written("load_log", load_id),
+            sources=sources,
+            locations=locations,
+            facts=facts,
+            invalid=self.written("invalid_lines", load_id),
+        )
+        if before_commit is not None:
+            before_commit(outcome)
         self._commit(
             load_id,
             "load",
@@ -222,15 +267,9 @@ class Warehouse:
                 "last_source_id": commit.last_source_id + (counts.s or 0),
                 "last_fact_id": commit.last_fact_id + (counts.f or 0),
             },
+            tag,
         )
-        return L.LoadOutcome(
-            load_id=load_id,
-            reports=self.written("load_log", load_id),
-            sources=sources,
-            locations=locations,
-            facts=facts,
-            invalid=self.written("invalid_lines", load_id),
-        )
+        return outcome
 
     def rewrite(self, star: Star) -> int:
         """Store ``star`` as the new full version of all three tables, keeping the last issued ids."""
