@@ -15,7 +15,9 @@ TIMESTAMP_SHAPE = r"^(\d{4})-(\d\d?)-(\d\d?) (\d\d?):(\d\d?):(\d\d?)$"
 
 
 def _parts(col: Column) -> list[Column]:
-    return [F.regexp_extract(col, TIMESTAMP_SHAPE, i).cast("int") for i in range(1, 7)]
+    # Once the shape matched, the six numbers are the pieces between '-', ' ' and ':'.
+    pieces = F.split(col, "[- :]")
+    return [F.get(pieces, i).cast("int") for i in range(6)]
 
 
 def _valid(col: Column, parts: list[Column]) -> Column:

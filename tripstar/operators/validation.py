@@ -17,18 +17,26 @@ SOURCE_MAX = 255
 REGION_MAX = 100
 
 
-def _bad_point(col: str) -> Column:
-    lon, lat = point_parts(col)
+def _bad_point(lon: Column, lat: Column) -> Column:
     too_long = (F.length(lon) > COORD_MAX) | (F.length(lat) > COORD_MAX)
     return lon.isNull() | lat.isNull() | F.coalesce(too_long, F.lit(False))
 
 
-def invalid_reasons(df: DataFrame) -> Column:
-    """Array of the broken rules of one line ('origin_point', ...); empty when the line is valid."""
+def invalid_reasons(df: DataFrame, parsed: bool = False) -> Column:
+    """Array of the broken rules of one line ('origin_point', ...); empty when the line is valid.
+
+    With ``parsed`` the coordinate columns of :func:`derive_columns` are used instead of
+    parsing the point text again.
+    """
     ds, region = F.col("datasource"), F.col("region")
+    if parsed:
+        origin = (F.col("origin_longitude"), F.col("origin_latitude"))
+        destination = (F.col("destin_longitude"), F.col("destin_latitude"))
+    else:
+        origin, destination = point_parts("origin_coord"), point_parts("destination_coord")
     checks = [
-        F.when(_bad_point("origin_coord"), F.lit("origin_point")),
-        F.when(_bad_point("destination_coord"), F.lit("destination_point")),
+        F.when(_bad_point(*origin), F.lit("origin_point")),
+        F.when(_bad_point(*destination), F.lit("destination_point")),
         F.when(ds.isNull(), F.lit("datasource_missing")),
         F.when(F.length(ds) > SOURCE_MAX, F.lit("datasource_length")),
         F.when(F.length(region) > REGION_MAX, F.lit("region_length")),

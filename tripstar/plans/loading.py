@@ -60,7 +60,7 @@ def delivery_plan(deliveries: DataFrame, processed: DataFrame) -> DataFrame:
 def stage_lines(lines: DataFrame) -> DataFrame:
     """Parsed lines with their broken rules: the input every later step of a load reads."""
     parsed = derive_columns(lines).withColumn("parsed_datetime", parse_timestamp("datetime"))
-    return parsed.withColumn("reasons", invalid_reasons(parsed))
+    return parsed.withColumn("reasons", invalid_reasons(parsed, parsed=True))
 
 
 def batch_checks(staged: DataFrame) -> DataFrame:

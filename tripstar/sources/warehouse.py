@@ -96,9 +96,12 @@ class Warehouse:
         df.select(*cols).write.mode("overwrite").parquet(self._path(table, load_id))
 
     def _read_all(self, table: str) -> DataFrame:
-        return self.spark.read.schema(_with_load(TABLES[table])).option("basePath", self._path(table)).parquet(
-            self._path(table)
-        )
+        schema = _with_load(TABLES[table])
+        try:
+            return self.spark.read.schema(schema).option("basePath", self._path(table)).parquet(self._path(table))
+        except AnalysisException:
+            # No load has written this table yet.
+            return self.spark.createDataFrame([], schema)
 
     def _read(self, table: str, first: int, last: int) -> DataFrame:
         return self._read_all(table).where(F.col("load_id").between(first, last))
@@ -112,12 +115,9 @@ class Warehouse:
 
     # ---- lifecycle ---------------------------------------------------------------------
     def create(self) -> "Warehouse":
-        """Create empty tables and commit load 0 with the base star's last ids."""
+        """Commit load 0 with the base star's last ids; tables appear with the first load."""
         if self.exists():
             return self
-        for table, schema in TABLES.items():
-            if table != "commits":
-                self._write(self.spark.createDataFrame([], schema), table, 0)
         if self.base is not None:
             ids = last_ids(self.base)
         else:
@@ -224,7 +224,9 @@ class Warehouse:
         L.stage_lines(lines.join(batches, "batch_id", "left_semi")).write.mode("overwrite").parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
 
-        classified = L.classify_deliveries(plan, L.batch_checks(staged), validate)
+        # One small row per delivery, read by every step below: computed once and kept.
+        classified = L.classify_deliveries(plan, L.batch_checks(staged), validate).cache()
+        classified.count()
         to_check = classified.where(F.col("first_of_batch")).select("batch_id")
         invalid = (
             staged.join(to_check, "batch_id", "left_semi")
@@ -259,6 +261,7 @@ class Warehouse:
         )
         if before_commit is not None:
             before_commit(outcome)
+        classified.unpersist()
         self._commit(
             load_id,
             "load",
