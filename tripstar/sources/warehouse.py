@@ -184,16 +184,18 @@ class Warehouse:
         """Path of a table derived from the star and versioned by load (see ``side_table``)."""
         return self._path(name, load_id)
 
-    def side_table(self, name: str, schema: T.StructType, commit: Commit | None = None) -> DataFrame | None:
-        """The latest committed version of a derived table, or None if none was written."""
+    def side_table(self, name: str, schema: T.StructType, commit: Commit | None = None) -> DataFrame:
+        """The latest committed version of a derived table (empty if none has rows yet)."""
         commit = commit or self.last_commit()
         try:
             df = self.spark.read.schema(_with_load(schema)).option("basePath", self._path(name)).parquet(self._path(name))
         except AnalysisException:
-            return None
+            return self.spark.createDataFrame([], schema)
         df = df.where(F.col("load_id") <= commit.load_id)
         latest = df.agg(F.max("load_id")).first()[0]
-        return None if latest is None else df.where(F.col("load_id") == latest).drop("load_id")
+        if latest is None:
+            return self.spark.createDataFrame([], schema)
+        return df.where(F.col("load_id") == latest).drop("load_id")
 
     # ---- loading -----------------------------------------------------------------------
     def load(
