@@ -60,6 +60,18 @@ LIMIT_ONE_SQL = f"""
 SELECT region, datasource_id, CAST(datetime AS DATE) AS trip_date FROM ({LATEST_CANDIDATE_SQL}) b
 """
 
+REGION_SUMMARY_SQL = f"""
+WITH m AS ({MATCHES_SQL}),
+c AS (SELECT region, count(*) AS trip_count FROM m GROUP BY region),
+b AS (SELECT region, datasource_id, datetime,
+             row_number() OVER (PARTITION BY region ORDER BY datetime DESC, datasource_id ASC NULLS LAST) AS rn
+      FROM m WHERE datetime IS NOT NULL)
+SELECT c.region, c.trip_count, b.datetime AS latest_datetime, b.datasource_id AS latest_datasource_id,
+       s.source_name AS latest_datasource
+FROM c LEFT JOIN b ON b.region IS NOT DISTINCT FROM c.region AND b.rn = 1
+LEFT JOIN source_dim s ON s.id = b.datasource_id
+"""
+
 MAX_DATETIME_SQL = f"""
 SELECT (SELECT max(datetime) FROM ({MATCHES_SQL}) m WHERE region IN ({TOP2_SQL})) AS top_max,
        (SELECT max(datetime) FROM trip_fact) AS overall_max
@@ -204,6 +216,11 @@ def latest_datasource_per_region(spark: SparkSession, folder: str) -> DataFrame:
     return A.latest_datasource_per_region(given_star(spark, folder))
 
 
+def region_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Endpoint matches and latest trip with its source, per region."""
+    return A.region_summary(given_star(spark, folder))
+
+
 def limit_one(spark: SparkSession, folder: str) -> DataFrame:
     """One latest match in the two busiest regions, by the fixed tie rule."""
     return A.limit_one(given_star(spark, folder))

@@ -28,13 +28,17 @@ def endpoint_rows(lines: DataFrame, *keep: str) -> DataFrame:
     return lines.select(*keep, F.explode(pair).alias("_p")).select(*keep, "_p.role", "_p.longitude", "_p.latitude")
 
 
-def stored_point_ids(location: DataFrame) -> DataFrame:
-    """(longitude, latitude) -> lowest stored id, the member a lookup resolves a pair to."""
-    return (
-        location.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-        .groupBy("longitude", "latitude")
-        .agg(F.min("id").alias("id"))
-    )
+def stored_point_ids(location: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """(longitude, latitude) -> lowest stored id, the member a lookup resolves a pair to.
+
+    ``pairs`` (longitude, latitude) restricts the dimension to the pairs a load needs; the
+    restriction is a semi-join whose small side can be broadcast, so a large dimension is
+    filtered where it is stored instead of being shuffled whole.
+    """
+    located = location.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    if pairs is not None:
+        located = located.join(pairs, ["longitude", "latitude"], "left_semi")
+    return located.groupBy("longitude", "latitude").agg(F.min("id").alias("id"))
 
 
 def stored_source_ids(source: DataFrame) -> DataFrame:
@@ -42,6 +46,16 @@ def stored_source_ids(source: DataFrame) -> DataFrame:
     return source.where(F.col("source_name").isNotNull()).groupBy("source_name").agg(F.min("id").alias("id"))
 
 
+def batch_pairs(lines: DataFrame) -> DataFrame:
+    """Distinct parsed (longitude, latitude) pairs of ``lines``, either role."""
+    return (
+        endpoint_rows(lines)
+        .where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+        .select("longitude", "latitude")
+        .distinct()
+    )
+
+
 def new_sources(lines: DataFrame, source: DataFrame, order_cols: list[str], base) -> DataFrame:
     """Source names of ``lines`` missing from ``source``, numbered by first appearance.
 
@@ -80,7 +94,11 @@ def first_writers(lines: DataFrame, order_cols: list[str]) -> DataFrame:
 def new_locations(lines: DataFrame, location: DataFrame, order_cols: list[str], base) -> DataFrame:
     """Points of ``lines`` missing from ``location``, with their first writer's region, numbered."""
     *lead, last = order_cols
-    known = location.select("longitude", "latitude")
-    fresh = first_writers(lines, order_cols).join(known, ["longitude", "latitude"], "left_anti")
+    writers = first_writers(lines, order_cols)
+    # Only stored pairs that occur in the lines can make a point known.
+    known = location.select("longitude", "latitude").join(
+        writers.select("longitude", "latitude"), ["longitude", "latitude"], "left_semi"
+    )
+    fresh = writers.join(known, ["longitude", "latitude"], "left_anti")
     ids = assign_dense_ids(fresh, [*lead, "role", last], base)
     return ids.select("id", "region", "latitude", "longitude", "role", *order_cols)

@@ -92,6 +92,24 @@ def latest_datasource_per_region(star: Star) -> DataFrame:
     return _with_source_name(best, star.source)
 
 
+def region_summary(star: Star) -> DataFrame:
+    """Per region: endpoint matches and the latest timed trip touching it, with its source.
+
+    The same summary a folder stream keeps current per micro-batch; ties on the latest
+    time go to the lowest source id (NULL last).
+    """
+    per = location_stats(star).groupBy("region").agg(
+        F.sum("n_matches").cast("bigint").alias("trip_count"), F.max("latest").alias("latest")
+    )
+    names = star.source.select(F.col("id").alias("latest_datasource_id"), F.col("source_name").alias("latest_datasource"))
+    return per.select(
+        "region", "trip_count", F.col("latest.datetime").alias("latest_datetime"),
+        (-F.col("latest.neg_source")).alias("latest_datasource_id"),
+    ).join(names, "latest_datasource_id", "left").select(
+        "region", "trip_count", "latest_datetime", "latest_datasource_id", "latest_datasource"
+    )
+
+
 def limit_one(star: Star) -> DataFrame:
     """One match at the latest time in the two busiest regions: (region, datasource_id, trip_date)."""
     return _latest_overall(_top_region_stats(star)).select(

@@ -105,7 +105,13 @@ def plan_new_locations(acc: DataFrame, location: DataFrame, last_location_id) ->
 
 def plan_facts(acc: DataFrame, location: DataFrame, source: DataFrame, last_fact_id) -> DataFrame:
     """One fact per accepted line: point and source keys, parsed time, dense id in line order."""
-    points = stored_point_ids(location)
+    pairs = (
+        acc.select(F.col("origin_longitude").alias("longitude"), F.col("origin_latitude").alias("latitude"))
+        .unionByName(acc.select(F.col("destin_longitude").alias("longitude"), F.col("destin_latitude").alias("latitude")))
+        .where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+        .distinct()
+    )
+    points = stored_point_ids(location, pairs)
     orig = points.select(
         F.col("longitude").alias("origin_longitude"),
         F.col("latitude").alias("origin_latitude"),
