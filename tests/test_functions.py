@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripstar.functions import day_name, day_of_week, iso_week, month_name, parse_timestamp, point_parts, quarter_name
 

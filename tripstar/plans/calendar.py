@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.functions.dates import date_part_columns
@@ -18,19 +18,10 @@ CALENDAR_START = dt.date(2010, 1, 1)
 CALENDAR_END = dt.date(2024, 12, 31)
 
 
-def calendar_span(fact: DataFrame | None, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+def calendar_span(fact: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     """One row (start, end): the default span widened to cover every trip date of ``fact``."""
-    s, e = F.lit(start), F.lit(end)
-    if fact is None:
-        return fact_free_span(s, e)
     d = F.to_date("datetime")
-    return fact.agg(F.least(s, F.min(d)).alias("start"), F.greatest(e, F.max(d)).alias("end"))
-
-
-def fact_free_span(s: Column, e: Column) -> DataFrame:
-    from pyspark.sql import SparkSession
-
-    return SparkSession.active().range(1).select(s.alias("start"), e.alias("end"))
+    return fact.agg(F.least(F.lit(start), F.min(d)).alias("start"), F.greatest(F.lit(end), F.max(d)).alias("end"))
 
 
 def date_series(span: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripstar.schemas import FACT_COLUMNS, LOCATION_COLUMNS, SOURCE_COLUMNS
 
@@ -28,13 +27,6 @@ class Star:
     source: DataFrame
     fact: DataFrame
 
-    def last_ids(self) -> DataFrame:
-        """One row with the largest stored id of each table (0 for an empty table)."""
-        loc = self.location.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("last_location_id"))
-        src = self.source.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("last_source_id"))
-        fact = self.fact.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("last_fact_id"))
-        return loc.crossJoin(src).crossJoin(fact)
-
 
 def conform(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)

@@ -107,8 +107,9 @@ class Warehouse:
         return self._read_all(table).where(F.col("load_id").between(first, last))
 
     def exists(self) -> bool:
+        # Resolving the commit log fails at analysis, without a job, when it is absent.
         try:
-            self.spark.read.parquet(self._path("commits")).limit(1).count()
+            self.spark.read.parquet(self._path("commits"))
             return True
         except AnalysisException:
             return False
