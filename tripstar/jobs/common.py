@@ -45,5 +45,5 @@ def warehouse_over(spark: SparkSession, folder: str, name: str) -> Warehouse:
 
 
 def empty_warehouse(spark: SparkSession, name: str) -> Warehouse:
-    """A fresh writable star with empty tables."""
-    return Warehouse(spark, new_scratch_dir(spark, name)).create()
+    """A fresh writable star with empty, typed tables."""
+    return Warehouse(spark, new_scratch_dir(spark, name)).create(empty_tables=True)

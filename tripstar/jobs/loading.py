@@ -137,12 +137,28 @@ FROM (SELECT lon, lat, min((arrived, batch_id, role, line_no)) AS k FROM ({_ALL_
 """
 
 _ALL_NEW_SOURCES = f"""
-SELECT (SELECT max(id) FROM source_dim) + row_number() OVER (ORDER BY k) AS id, datasource
-FROM (SELECT datasource, min((arrived, batch_id, line_no)) AS k FROM ({_ACCEPTED}) x
+SELECT (SELECT max(id) FROM source_dim) + row_number() OVER (ORDER BY k) AS id, datasource, first_batch_id
+FROM (SELECT datasource, min((arrived, batch_id, line_no)) AS k,
+             (list(batch_id ORDER BY arrived, batch_id, line_no))[1] AS first_batch_id
+      FROM ({_ACCEPTED}) x
       WHERE datasource NOT IN (SELECT source_name FROM source_dim WHERE source_name IS NOT NULL)
       GROUP BY datasource)
 """
 
+# New location members of all deliveries with the region and batch of their first writer.
+ALL_NEW_LOCATION_ROWS_SQL = f"""
+SELECT (SELECT max(id) FROM location_dim) + row_number() OVER (ORDER BY k) AS id, region, lat AS latitude,
+       lon AS longitude, first_batch_id
+FROM (SELECT lon, lat, min((arrived, batch_id, role, line_no)) AS k,
+             (list(region ORDER BY arrived, batch_id, role, line_no))[1] AS region,
+             (list(batch_id ORDER BY arrived, batch_id, role, line_no))[1] AS first_batch_id
+      FROM ({_ALL_ENDS}) e
+      WHERE NOT EXISTS (SELECT 1 FROM location_dim l WHERE l.longitude = e.lon AND l.latitude = e.lat)
+      GROUP BY lon, lat)
+"""
+
+ALL_NEW_SOURCE_ROWS_SQL = _ALL_NEW_SOURCES
+
 INGEST_ALL_BATCHES_SQL = f"""
 WITH pts AS (SELECT longitude AS lon, latitude AS lat, min(id) AS id FROM location_dim GROUP BY 1, 2
              UNION ALL SELECT lon, lat, id FROM ({_ALL_NEW_LOCATIONS})),

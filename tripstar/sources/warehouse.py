@@ -115,10 +115,17 @@ class Warehouse:
             return False
 
     # ---- lifecycle ---------------------------------------------------------------------
-    def create(self) -> "Warehouse":
-        """Commit load 0 with the base star's last ids; tables appear with the first load."""
+    def create(self, empty_tables: bool = False) -> "Warehouse":
+        """Commit load 0 with the base star's last ids.
+
+        Tables otherwise appear with the first load that writes them; ``empty_tables``
+        writes them empty and typed right away.
+        """
         if self.exists():
             return self
+        if empty_tables:
+            for table in ("dim_location", "dim_datasource", "fact_trips"):
+                self._write(self.spark.createDataFrame([], TABLES[table]), table, 0)
         if self.base is not None:
             ids = last_ids(self.base)
         else:
