@@ -72,6 +72,24 @@ FROM c LEFT JOIN b ON b.region IS NOT DISTINCT FROM c.region AND b.rn = 1
 LEFT JOIN source_dim s ON s.id = b.datasource_id
 """
 
+BUSIEST_ROUTES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_trips DESC, location_orig_id, location_dest_id) AS INTEGER) AS rank,
+       location_orig_id, o.region AS origin_region, location_dest_id, d.region AS dest_region, n_trips
+FROM (SELECT location_orig_id, location_dest_id, count(*) AS n_trips FROM trip_fact GROUP BY 1, 2
+      ORDER BY n_trips DESC, location_orig_id, location_dest_id LIMIT 10) p
+LEFT JOIN location_dim o ON o.id = p.location_orig_id
+LEFT JOIN location_dim d ON d.id = p.location_dest_id
+"""
+
+TRIPS_PER_SOURCE_MONTH_SQL = """
+SELECT f.datasource_id, s.source_name, CAST(year(f.datetime) AS INTEGER) AS year,
+       CAST(month(f.datetime) AS INTEGER) AS month, count(*) AS n_trips,
+       min(f.datetime) AS first_datetime, max(f.datetime) AS last_datetime
+FROM trip_fact f LEFT JOIN source_dim s ON s.id = f.datasource_id
+WHERE f.datetime IS NOT NULL
+GROUP BY f.datasource_id, s.source_name, 3, 4
+"""
+
 MAX_DATETIME_SQL = f"""
 SELECT (SELECT max(datetime) FROM ({MATCHES_SQL}) m WHERE region IN ({TOP2_SQL})) AS top_max,
        (SELECT max(datetime) FROM trip_fact) AS overall_max
@@ -324,3 +342,13 @@ def count_matching(spark: SparkSession, folder: str) -> DataFrame:
 def trips_per_region_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Timed trips per origin region and calendar quarter."""
     return A.trips_per_region_quarter(given_star(spark, folder))
+
+
+def busiest_routes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k busiest (origin, destination) location pairs."""
+    return A.busiest_routes(given_star(spark, folder), k)
+
+
+def trips_per_source_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Timed trips per source and calendar month."""
+    return A.trips_per_source_month(given_star(spark, folder))

@@ -342,3 +342,39 @@ def trips_per_region_quarter(star: Star) -> DataFrame:
         .groupBy("region", "year", "quarter_name")
         .agg(F.sum("n").cast("bigint").alias("n_trips"))
     )
+
+
+def busiest_routes(star: Star, k: int = 10) -> DataFrame:
+    """The k (origin, destination) location pairs with most trips, ties by the two ids.
+
+    Facts are counted per id pair first; only the k winning pairs meet the location table.
+    """
+    pairs = star.fact.groupBy("location_orig_id", "location_dest_id").agg(F.count(F.lit(1)).alias("n_trips"))
+    order = [F.desc("n_trips"), F.asc("location_orig_id"), F.asc("location_dest_id")]
+    top = pairs.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    o = star.location.select(F.col("id").alias("location_orig_id"), F.col("region").alias("origin_region"))
+    d = star.location.select(F.col("id").alias("location_dest_id"), F.col("region").alias("dest_region"))
+    return (
+        top.join(o, "location_orig_id", "left")
+        .join(d, "location_dest_id", "left")
+        .select("rank", "location_orig_id", "origin_region", "location_dest_id", "dest_region",
+                F.col("n_trips").cast("bigint").alias("n_trips"))
+    )
+
+
+def trips_per_source_month(star: Star) -> DataFrame:
+    """Timed trips per stored source id and calendar month, with the source name and the month's span."""
+    d = F.to_date("datetime")
+    per = (
+        star.fact.where(F.col("datetime").isNotNull())
+        .groupBy("datasource_id", F.year(d).alias("year"), F.month(d).alias("month"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_trips"),
+            F.min("datetime").alias("first_datetime"),
+            F.max("datetime").alias("last_datetime"),
+        )
+    )
+    names = star.source.select(F.col("id").alias("datasource_id"), "source_name")
+    return per.join(names, "datasource_id", "left").select(
+        "datasource_id", "source_name", "year", "month", "n_trips", "first_datetime", "last_datetime"
+    )
