@@ -165,3 +165,24 @@ def test_cascade_delete_keeps_ids_issued(loaded):
     # The removed point comes back under a new id; fact ids continue after the last issued one.
     assert (6, "Eta", "2.0", "2.0") in locations
     assert facts[-1] == (6, 6, 1, 2)
+
+
+def test_line_numbers_with_gaps_still_give_dense_ids(spark):
+    # Invented lines whose numbers skip values: ids follow the rank of the line number.
+    lines = spark.createDataFrame(
+        [(9, 7, "A", "POINT (1 1)", "POINT (2 2)", "2018-05-01 08:00:00", "s"),
+         (9, 2, "A", "POINT (3 3)", "POINT (1 1)", "2018-05-01 09:00:00", "s"),
+         (8, 1, "B", "POINT (2 2)", "POINT (4 4)", "2018-05-01 10:00:00", "t"),
+         (9, 40, "A", "POINT (5 5)", "POINT (5 5)", "2018-05-01 11:00:00", "s")],
+        "batch_id long, line_no long, region string, origin_coord string, destination_coord string, "
+        "datetime string, datasource string",
+    )
+    deliveries = spark.createDataFrame(
+        [(9, 1, T0), (8, 1, T0 + dt.timedelta(minutes=1))], "batch_id long, attempt int, received_at timestamp"
+    )
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tripstar-wh-")).create()
+    wh.load(lines, deliveries)
+    facts = sorted(tuple(r) for r in wh.star().fact.select("id", "location_orig_id", "location_dest_id").collect())
+    # Batch 9 arrives first: lines 2, 7, 40 get ids 1-3; batch 8 follows with id 4.
+    # Points: origins of batch 9 by line (3 3), (1 1), (5 5), then its destination (2 2); then (4 4).
+    assert facts == [(1, 1, 2), (2, 2, 4), (3, 3, 3), (4, 4, 5)]

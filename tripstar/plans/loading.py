@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.points import derive_columns
@@ -64,10 +64,30 @@ def stage_lines(lines: DataFrame) -> DataFrame:
 
 
 def batch_checks(staged: DataFrame) -> DataFrame:
-    """Per batch: lines read and distinct invalid lines."""
+    """Per batch: lines read, distinct invalid lines, and the range of its line numbers."""
     return staged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count(F.when(F.size("reasons") > 0, F.lit(1))).alias("invalid_rows"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+    )
+
+
+def numbered_without_gaps(classified: DataFrame) -> Column:
+    """True when every loading batch numbers its lines 1..n, so a line's rank is its number."""
+    loaded = F.col("status") == "loaded"
+    gapless = (F.col("rows_read") == 0) | ((F.col("first_line") == 1) & (F.col("last_line") == F.col("rows_read")))
+    return F.coalesce(F.bool_and(F.when(loaded, gapless)), F.lit(True))
+
+
+def batch_offsets(classified: DataFrame) -> DataFrame:
+    """(batch_id, offset): lines of the loading batches processed before each one."""
+    before = Window.orderBy("arrived_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        classified.where(F.col("status") == "loaded")
+        .select("batch_id", "arrived_at", "rows_read")
+        .withColumn("offset", F.coalesce(F.sum("rows_read").over(before), F.lit(0)))
+        .select("batch_id", "offset")
     )
 
 
@@ -103,36 +123,41 @@ def plan_new_locations(acc: DataFrame, location: DataFrame, last_location_id) ->
     )
 
 
-def plan_facts(acc: DataFrame, location: DataFrame, source: DataFrame, last_fact_id) -> DataFrame:
-    """One fact per accepted line: point and source keys, parsed time, dense id in line order."""
+def plan_facts(acc: DataFrame, location: DataFrame, source: DataFrame, last_fact_id, offsets=None) -> DataFrame:
+    """One fact per accepted line: point and source keys, parsed time, dense id in line order.
+
+    With ``offsets`` (see :func:`batch_offsets`, valid when batches number their lines
+    without gaps) the id is last id + batch offset + line number, so the facts need no
+    ordering shuffle; otherwise ids come from :func:`assign_dense_ids`.
+    """
     pairs = (
         acc.select(F.col("origin_longitude").alias("longitude"), F.col("origin_latitude").alias("latitude"))
         .unionByName(acc.select(F.col("destin_longitude").alias("longitude"), F.col("destin_latitude").alias("latitude")))
         .where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
         .distinct()
     )
+    # One lookup table serves both roles; joining the same plan twice lets its exchange be reused.
     points = stored_point_ids(location, pairs)
-    orig = points.select(
-        F.col("longitude").alias("origin_longitude"),
-        F.col("latitude").alias("origin_latitude"),
-        F.col("id").alias("location_orig_id"),
-    )
-    dest = points.select(
-        F.col("longitude").alias("destin_longitude"),
-        F.col("latitude").alias("destin_latitude"),
-        F.col("id").alias("location_dest_id"),
-    )
+    o, d = points.alias("o"), points.alias("d")
     src = stored_source_ids(source).select(
         F.col("source_name").alias("datasource"), F.col("id").alias("datasource_id")
     )
+    lines = acc.select(*LINE_ORDER, "origin_longitude", "origin_latitude", "destin_longitude",
+                       "destin_latitude", "datasource", "parsed_datetime").alias("l")
     keyed = (
-        acc.select(*LINE_ORDER, "origin_longitude", "origin_latitude", "destin_longitude",
-                   "destin_latitude", "datasource", "parsed_datetime")
-        .join(orig, ["origin_longitude", "origin_latitude"], "left")
-        .join(dest, ["destin_longitude", "destin_latitude"], "left")
+        lines.join(o, (F.col("l.origin_longitude") == F.col("o.longitude"))
+                   & (F.col("l.origin_latitude") == F.col("o.latitude")), "left")
+        .join(d, (F.col("l.destin_longitude") == F.col("d.longitude"))
+              & (F.col("l.destin_latitude") == F.col("d.latitude")), "left")
+        .select("l.*", F.col("o.id").alias("location_orig_id"), F.col("d.id").alias("location_dest_id"))
         .join(src, "datasource", "left")
     )
-    facts = assign_dense_ids(keyed, LINE_ORDER, last_fact_id)
+    if offsets is not None:
+        facts = keyed.join(offsets, "batch_id", "inner").withColumn(
+            "id", (F.lit(int(last_fact_id)) + F.col("offset") + F.col("line_no")).cast("bigint")
+        )
+    else:
+        facts = assign_dense_ids(keyed, LINE_ORDER, last_fact_id)
     return facts.select(
         "id", "location_orig_id", "location_dest_id", "datasource_id",
         F.col("parsed_datetime").alias("datetime"), "batch_id", "line_no",

@@ -252,7 +252,9 @@ class Warehouse:
 
         all_locations = star.location.unionByName(locations.select(*LOCATION_COLUMNS))
         all_sources = star.source.unionByName(sources.select(*SOURCE_COLUMNS))
-        self._write(L.plan_facts(acc, all_locations, all_sources, commit.last_fact_id), "fact_trips", load_id)
+        gapless = classified.agg(L.numbered_without_gaps(classified)).first()[0]
+        offsets = L.batch_offsets(classified) if gapless else None
+        self._write(L.plan_facts(acc, all_locations, all_sources, commit.last_fact_id, offsets), "fact_trips", load_id)
         facts = self.written("fact_trips", load_id)
 
         self._write(L.delivery_reports(classified, sources, locations, facts), "load_log", load_id)
