@@ -8,6 +8,9 @@ import pytest
 from tripstar.sources.csv import read_trips_csv
 
 
+HEADER_LINE = "region,origin_coord,destination_coord,datetime,datasource\n"
+
+
 def _file(text: str) -> str:
     folder = tempfile.mkdtemp(prefix="tripstar-csv-")
     path = os.path.join(folder, "trips.csv")
@@ -64,3 +67,15 @@ def test_line_order_kept_across_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted((r.src_seq, r.region) for r in rows) == [(i, f"R{i}") for i in range(1, 3001)]
+
+
+def test_quoted_line_breaks_need_multi_line(spark):
+    # Invented trip whose region holds a line break inside quotes.
+    path = _file(HEADER_LINE + '"North\nEnd",POINT (1 1),POINT (2 2),2018-05-01 08:00:00,src_a\nB,POINT (3 3),POINT (4 4),x,s\n')
+    rows = [tuple(r) for r in read_trips_csv(spark, path, multi_line=True).orderBy("src_seq").collect()]
+    assert rows == [
+        (1, "North\nEnd", "POINT (1 1)", "POINT (2 2)", "2018-05-01 08:00:00", "src_a"),
+        (2, "B", "POINT (3 3)", "POINT (4 4)", "x", "s"),
+    ]
+    with pytest.raises(Exception):
+        read_trips_csv(spark, path).collect()

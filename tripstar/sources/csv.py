@@ -42,15 +42,20 @@ def header_columns(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_trips_csv(
-    spark: SparkSession, path: str, columns=RAW_TRIP_COLUMNS, tokens=NULL_TOKENS
+    spark: SparkSession, path: str, columns=RAW_TRIP_COLUMNS, tokens=NULL_TOKENS, multi_line: bool = False
 ) -> DataFrame:
-    """(src_seq, *columns) of one trip file; raises on a missing column or malformed line."""
+    """(src_seq, *columns) of one trip file; raises on a missing column or malformed line.
+
+    ``multi_line`` accepts line breaks inside quoted fields; the file is then read by one
+    task instead of in splits, so it is off by default.
+    """
     header = header_columns(spark, path)
     missing = [c for c in columns if c not in header]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
     df = (
-        spark.read.schema(raw_schema(header)).options(**CSV_OPTIONS).csv(path)
+        spark.read.schema(raw_schema(header)).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+        .csv(path)
         .select(*columns, F.col("_metadata.file_block_start").alias("_block"))
         .withColumn("_seq", F.monotonically_increasing_id())
     )
