@@ -31,31 +31,40 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _flagged(df: DataFrame, flags: dict) -> DataFrame:
+    """Rows with at least one true flag, one output row per (row, true flag) with ``column_name``.
+
+    Every table is scanned once whatever the number of columns checked.
+    """
+    any_flag = reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in flags.values()])
+    names = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in flags.items()]), lambda x: x.isNotNull())
+    return df.where(any_flag).withColumn("column_name", F.explode(names))
+
+
 def check_not_null(star: Star) -> DataFrame:
     """(table_name, column_name, row_id) per stored row and required column holding NULL."""
     parts = []
     for member, cols in REQUIRED.items():
-        df = getattr(star, member)
-        for c in cols:
-            parts.append(
-                df.where(F.col(c).isNull()).select(
-                    F.lit(TABLE_NAMES[member]).alias("table_name"), F.lit(c).alias("column_name"),
-                    F.col("id").cast("bigint").alias("row_id"),
-                )
+        flagged = _flagged(getattr(star, member), {c: F.col(c).isNull() for c in cols})
+        parts.append(
+            flagged.select(
+                F.lit(TABLE_NAMES[member]).alias("table_name"), "column_name", F.col("id").cast("bigint").alias("row_id")
             )
+        )
     return _union(parts)
 
 
 def check_max_length(star: Star) -> DataFrame:
     """(table_name, column_name, id, length) of stored text longer than its declared length."""
     parts = []
-    for (table, column), limit in MAX_LENGTHS.items():
+    for table in dict.fromkeys(t for t, _ in MAX_LENGTHS):
         member = _MEMBER_OF[table]
-        df = getattr(star, member)
+        limits = {c: n for (t, c), n in MAX_LENGTHS.items() if t == table}
+        flagged = _flagged(getattr(star, member), {c: F.length(c) > n for c, n in limits.items()})
+        length = F.coalesce(*[F.when(F.col("column_name") == c, F.length(c)) for c in limits])
         parts.append(
-            df.where(F.length(column) > limit).select(
-                F.lit(TABLE_NAMES[member]).alias("table_name"), F.lit(column).alias("column_name"),
-                "id", F.length(column).cast("int").alias("length"),
+            flagged.select(
+                F.lit(TABLE_NAMES[member]).alias("table_name"), "column_name", "id", length.cast("int").alias("length")
             )
         )
     return _union(parts).distinct()
