@@ -1,7 +1,7 @@
 """Command line: load trip files into a star, watch a folder, or print an analysis.
 
     python -m tripstar load-file --star ROOT --file PATH --batch-id N [--attempt A]
-    python -m tripstar watch --star ROOT --folder DIR --checkpoint DIR [--files-per-trigger K]
+    python -m tripstar watch --star ROOT --folder DIR --checkpoint DIR [--files-per-trigger K] [--every '1 minute']
     python -m tripstar show --star ROOT --analysis latest_datasource_top_regions
 """
 
@@ -39,6 +39,7 @@ def main(argv=None) -> None:
     watch.add_argument("--folder", required=True)
     watch.add_argument("--checkpoint", required=True)
     watch.add_argument("--files-per-trigger", type=int, default=1)
+    watch.add_argument("--every", help="keep watching, triggering at this interval (e.g. '1 minute')")
     show = sub.add_parser("show", help="print an analysis of the star")
     show.add_argument("--star", required=True)
     show.add_argument("--analysis", choices=sorted(ANALYSES), required=True)
@@ -49,7 +50,9 @@ def main(argv=None) -> None:
     if args.command == "load-file":
         ingest_file(wh, args.file, args.batch_id, args.attempt).reports.show(truncate=False)
     elif args.command == "watch":
-        run_delivery_stream(spark, args.folder, wh, args.checkpoint, args.files_per_trigger)
+        query = run_delivery_stream(spark, args.folder, wh, args.checkpoint, args.files_per_trigger, every=args.every)
+        if query is not None:
+            query.awaitTermination()
         wh.load_log().orderBy("load_id", "received_at").show(truncate=False)
     else:
         ANALYSES[args.analysis](wh.star()).show(truncate=False)
