@@ -46,16 +46,6 @@ def stored_source_ids(source: DataFrame) -> DataFrame:
     return source.where(F.col("source_name").isNotNull()).groupBy("source_name").agg(F.min("id").alias("id"))
 
 
-def batch_pairs(lines: DataFrame) -> DataFrame:
-    """Distinct parsed (longitude, latitude) pairs of ``lines``, either role."""
-    return (
-        endpoint_rows(lines)
-        .where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-        .select("longitude", "latitude")
-        .distinct()
-    )
-
-
 def new_sources(lines: DataFrame, source: DataFrame, order_cols: list[str], base) -> DataFrame:
     """Source names of ``lines`` missing from ``source``, numbered by first appearance.
 

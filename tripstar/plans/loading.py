@@ -32,10 +32,6 @@ from tripstar.operators.validation import invalid_reasons
 # Processing order of lines: batch arrival, batch id, line number.
 LINE_ORDER = ["arrived_at", "batch_id", "line_no"]
 
-REPORT_COLUMNS = [
-    "batch_id", "attempt", "received_at", "status", "rows_read", "invalid_rows",
-    "new_sources", "new_locations", "facts_added", "new_source_names",
-]
 
 
 def delivery_plan(deliveries: DataFrame, processed: DataFrame) -> DataFrame:

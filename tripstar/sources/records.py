@@ -50,7 +50,3 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The delivery log: one row per delivery of a batch file (retries included)."""
     return spark.read.parquet(path).select("batch_id", "file_name", "received_at", "attempt")
 
-
-def first_delivery(deliveries: DataFrame) -> DataFrame:
-    """Per batch_id, its earliest delivery time: the arrival that decides its processing order."""
-    return deliveries.groupBy("batch_id").agg(F.min("received_at").alias("arrived_at"))
