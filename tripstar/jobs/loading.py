@@ -172,6 +172,25 @@ LEFT JOIN pts d ON d.lon = x.destin_longitude AND d.lat = x.destin_latitude
 LEFT JOIN src s ON s.datasource = x.datasource
 """
 
+# The declared star columns: table, position, name, type, nullable.
+CREATE_STAR_TABLES_SQL = """
+SELECT table_name, CAST(position AS INTEGER) AS position, column_name, data_type, nullable FROM (VALUES
+  ('dim_location', 1, 'id', 'bigint', false), ('dim_location', 2, 'region', 'string', true),
+  ('dim_location', 3, 'latitude', 'string', true), ('dim_location', 4, 'longitude', 'string', true),
+  ('dim_datasource', 1, 'id', 'bigint', false), ('dim_datasource', 2, 'source_name', 'string', true),
+  ('dim_time', 1, 'time_id', 'bigint', false), ('dim_time', 2, 'full_date', 'date', false),
+  ('dim_time', 3, 'day', 'int', false), ('dim_time', 4, 'month', 'int', false),
+  ('dim_time', 5, 'year', 'int', false), ('dim_time', 6, 'quarter', 'int', false),
+  ('dim_time', 7, 'week_of_year', 'int', false), ('dim_time', 8, 'day_of_week', 'int', false),
+  ('dim_time', 9, 'day_name', 'string', true), ('dim_time', 10, 'month_name', 'string', true),
+  ('dim_time', 11, 'quarter_name', 'string', true), ('dim_time', 12, 'fiscal_year', 'int', true),
+  ('dim_time', 13, 'fiscal_quarter', 'int', true),
+  ('fact_trips', 1, 'id', 'bigint', false), ('fact_trips', 2, 'location_orig_id', 'bigint', false),
+  ('fact_trips', 3, 'location_dest_id', 'bigint', false), ('fact_trips', 4, 'datasource_id', 'bigint', false),
+  ('fact_trips', 5, 'datetime', 'timestamp_ntz', true)
+) t(table_name, position, column_name, data_type, nullable)
+"""
+
 TABLE_SCAN_SQL = "SELECT * FROM trip_fact"
 RENAME_COLUMNS_SQL = "SELECT id AS location_id, latitude, longitude FROM location_dim"
 
