@@ -63,3 +63,16 @@ def test_latest_answers_break_ties_by_region_then_source(star):
         ("cheap_mobile", 1, "Alpha", dt.date(2020, 1, 3)),
         ("cheap_mobile", 1, "Varnholt", dt.date(2020, 1, 3)),
     ]
+
+
+def test_name_stored_twice_fails_the_lookup(spark):
+    from tripstar.jobs.common import given_star
+    from tests.helpers import data_dir
+
+    stored = given_star(spark, data_dir("sf0.001"))
+    assert stored.source.where("source_name = 'scoot_now'").count() == 2
+    for job in (A.filter_scalar_subquery, A.regions_for_datasource):
+        with pytest.raises(Exception):
+            job(stored, "scoot_now").collect()
+    assert A.filter_scalar_subquery(stored, "no such source").count() == 0
+    assert A.regions_for_datasource(stored, "no such source").count() == 0
