@@ -165,6 +165,7 @@ def test_cascade_delete_keeps_ids_issued(loaded):
     # The removed point comes back under a new id; fact ids continue after the last issued one.
     assert (6, "Eta", "2.0", "2.0") in locations
     assert facts[-1] == (6, 6, 1, 2)
+    assert [r.id for r in wh.appended_facts().collect()] == [6]
 
 
 def test_line_numbers_with_gaps_still_give_dense_ids(spark):

@@ -184,9 +184,14 @@ class Warehouse:
         return self._read(table, load_id, load_id).drop("load_id")
 
     def appended_facts(self, commit: Commit | None = None) -> DataFrame:
-        """Facts written by loads (not by the base star or a rewrite), as of ``commit``."""
+        """Facts written by loads since the latest rewrite (or since creation), as of ``commit``.
+
+        A rewrite folds earlier loads into its new table version, so their facts count as
+        stored from then on.
+        """
         commit = commit or self.last_commit()
-        return self._read("fact_trips", 1, commit.load_id).where(F.col("batch_id").isNotNull()).drop("load_id")
+        first = 1 if commit.rewrite_id is None else commit.rewrite_id + 1
+        return self._read("fact_trips", first, commit.load_id).where(F.col("batch_id").isNotNull()).drop("load_id")
 
     def side_path(self, name: str, load_id: int | None = None) -> str:
         """Path of a table derived from the star and versioned by load (see ``side_table``)."""
