@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tripstar.jobs import analytics
 from tripstar.operators.keys import assign_dense_ids
-from tests.helpers import data_dir
+from tests.helpers import data_dir, normalize
 
 
 def _plan(df) -> str:
@@ -63,3 +63,24 @@ def test_dense_ids_restart_per_partition_column(spark):
     df = spark.createDataFrame([("a", 5), ("b", 2), ("a", 1), ("b", 9), ("a", 3)], "f string, seq long")
     rows = assign_dense_ids(df, ["f", "seq"], 0, "n", partition_cols=["f"]).orderBy("f", "seq").collect()
     assert [(r.f, r.seq, r.n) for r in rows] == [("a", 1, 1), ("a", 3, 2), ("a", 5, 3), ("b", 2, 1), ("b", 9, 2)]
+
+
+def test_answers_do_not_depend_on_partitioning(spark):
+    from tripstar.jobs import loading
+
+    folder = data_dir("sf0.001")
+    jobs = [
+        analytics.region_counts, analytics.latest_datasource_top_regions, analytics.latest_datasource_per_region,
+        analytics.source_region_lists, analytics.sort_trips_desc, loading.ingest_all_batches,
+    ]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")}
+    results = []
+    try:
+        for parts, split in (("1", "128m"), ("37", "64k")):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            results.append([normalize(job(spark, folder).collect()) for job in jobs])
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert results[0] == results[1]
