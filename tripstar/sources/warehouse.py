@@ -10,7 +10,10 @@ Load N overwrites its own partitions, so a load that died half-way is simply red
 partial partitions are invisible (readers take ``load_id <= last commit``) and replaced.
 The commit row carries the last issued ids, so ids removed by a cascade delete are never
 issued again. A rewrite (cascade delete) stores whole new table versions in its partition
-and readers start from the latest rewrite. One writer at a time is assumed.
+and readers start from the latest rewrite. A load may carry a tag (a stream's micro-batch
+id); a tag already committed makes the load a no-op, so a replayed micro-batch changes
+nothing. Tables derived from the star (such as a streaming summary) are versioned by load
+in the same way. One writer at a time is assumed.
 """
 
 from __future__ import annotations
