@@ -70,7 +70,6 @@ TABLES = {
 @dataclass
 class Commit:
     load_id: int
-    tags: frozenset
     rewrite_id: int | None
     last_location_id: int
     last_source_id: int
@@ -141,18 +140,25 @@ class Warehouse:
         self._write(self.spark.createDataFrame(row, COMMITS), "commits", load_id)
 
     def last_commit(self) -> Commit:
-        rows = self._read_all("commits").orderBy("load_id").collect()
-        last = rows[-1]
-        rewrites = [r.load_id for r in rows if r.kind == "rewrite"]
+        """The latest commit: one aggregate over the log, so the log never comes to the driver whole."""
+        log = self._read_all("commits")
+        row = log.agg(
+            F.max("load_id").alias("load_id"),
+            F.max(F.when(F.col("kind") == "rewrite", F.col("load_id"))).alias("rewrite_id"),
+            F.max_by(F.struct("last_location_id", "last_source_id", "last_fact_id"), "load_id").alias("ids"),
+        ).first()
         return Commit(
-            load_id=last.load_id,
-            tags=frozenset(r.tag for r in rows if r.tag is not None),
-            rewrite_id=rewrites[-1] if rewrites else None,
-            last_location_id=last.last_location_id,
-            last_source_id=last.last_source_id,
-            last_fact_id=last.last_fact_id,
+            load_id=row.load_id,
+            rewrite_id=row.rewrite_id,
+            last_location_id=row.ids.last_location_id,
+            last_source_id=row.ids.last_source_id,
+            last_fact_id=row.ids.last_fact_id,
         )
 
+    def committed_tag(self, tag: str) -> bool:
+        """Whether a load with this tag was committed."""
+        return not self._read_all("commits").where(F.col("tag") == F.lit(tag)).isEmpty()
+
     # ---- reading -----------------------------------------------------------------------
     def _table(self, table: str, base_df: DataFrame | None, columns: list[str], commit: Commit) -> DataFrame:
         first = commit.rewrite_id if commit.rewrite_id is not None else 0
@@ -229,9 +235,9 @@ class Warehouse:
         ``before_commit(outcome)`` runs after all rows are written and before the commit, so
         tables derived from the load are published together with it.
         """
-        commit = self.last_commit()
-        if tag is not None and tag in commit.tags:
+        if tag is not None and self.committed_tag(tag):
             return None
+        commit = self.last_commit()
         load_id = commit.load_id + 1
         star = self.star(commit)
 
