@@ -79,3 +79,9 @@ def test_quoted_line_breaks_need_multi_line(spark):
     ]
     with pytest.raises(Exception):
         read_trips_csv(spark, path).collect()
+
+
+def test_token_list_is_a_parameter(spark):
+    path = _file(HEADER_LINE + "NA,POINT (1 1),POINT (2 2),N/A,src_a\n")
+    rows = [tuple(r) for r in read_trips_csv(spark, path, tokens=("N/A",)).collect()]
+    assert rows == [(1, "NA", "POINT (1 1)", "POINT (2 2)", None, "src_a")]
