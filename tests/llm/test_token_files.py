@@ -30,7 +30,7 @@ def test_a_damaged_block_is_noticed():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text("ab'sé \n\t\x1c!1  Σ", max_size=40))
+@given(st.text("ab'sé \n\t\x1c!1  Σ,-", max_size=40))
 def test_word_by_word_ids_equal_those_of_the_whole_text(text):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder = ENCODERS.setdefault(name, WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name)))

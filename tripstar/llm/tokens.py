@@ -12,11 +12,13 @@ import os
 import re
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # Blanks, then everything up to the next blank; or the blanks that end a text.
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # White space other than the blanks above; around it the step rule is not checked by _PIECE.
+_MARKS = ".,;:!?*$%&#()-\""  # no apostrophe: it can belong to the letters after it
 _OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f]")
 
 
@@ -27,7 +29,7 @@ class WordEncoder(dict):
     strings inside a text count as ordinary text.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 700_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
@@ -35,11 +37,15 @@ class WordEncoder(dict):
         self.max_words = max_words
 
     def _encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self._encode(piece)
+        # Marks that follow a letter are a word of their own, so the word before is looked up.
+        word = piece.rstrip(_MARKS)
+        if word != piece and word[-1:].isalpha():
+            ids = self[word] + self[piece[len(word) :]]
+        else:
+            ids = self._encode(piece)
         if len(piece) <= 64:
             if len(self) >= self.max_words:
                 self.clear()
