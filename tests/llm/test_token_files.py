@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tripstar.llm.token_files import decode_ids, encode_ids, read_token_files, write_token_files
-from tripstar.llm.tokens import WordEncoder
+from tripstar.llm.tokens import worker_encoder
 from tripstar.session import new_scratch_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -33,14 +33,11 @@ def test_a_damaged_block_is_noticed():
 @given(st.text("ab'sé \n\t\x1c!1  Σ,-", max_size=40))
 def test_word_by_word_ids_equal_those_of_the_whole_text(text):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        encoder = ENCODERS.setdefault(name, WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name)))
+        encoder = worker_encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
         whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
 
 
-ENCODERS: dict[str, WordEncoder] = {}
-
-
 def test_documents_are_read_back_in_order(spark, documents):
     rows = [(5, "five five"), (1, None), (3, ""), (None, "none"), (9, "word " * 9000), (5, "five five"), (-2, "é\n\n x")]
     path = new_scratch_dir(spark, "test-token-files")

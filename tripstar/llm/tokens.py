@@ -61,7 +61,7 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, _PIECE.findall(text)))
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def worker_encoder(path: str) -> WordEncoder:
     """The encoder of this Python process, so that tasks run one after another share its memo."""
     return WordEncoder(path)
