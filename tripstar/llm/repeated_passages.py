@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -188,7 +188,12 @@ def _single_repeats(docs: DataFrame, mixed: DataFrame, length: int) -> DataFrame
     strings = texts.join(covers, "row_key").select("text", "covers").mapInArrow(run, schema)
     strings = stored(strings, "single-strings")
     again = strings.groupBy("string").agg(F.sum("times").alias("times")).where("times > 1").select("string")
-    found = strings.join(again, "string").select("cover", "nth")
-    return mixed.join(found, "cover").select(
-        "row_key", (F.col("start") + F.col("nth")).alias("start"), F.lit(1).cast("bigint").alias("n")
+    # Neighbouring strings of a cover make one range; a cover has a few at most.
+    run_of = F.col("nth") - F.row_number().over(Window.partitionBy("cover").orderBy("nth"))
+    ranges = (
+        strings.join(again, "string").select("cover", "nth", run_of.alias("run"))
+        .groupBy("cover", "run").agg(F.min("nth").alias("nth"), F.count(F.lit(1)).alias("many"))
+    )
+    return mixed.select("cover", "row_key", "start").join(ranges, "cover").select(
+        "row_key", (F.col("start") + F.col("nth")).alias("start"), F.col("many").alias("n")
     )
