@@ -24,7 +24,8 @@ from tripstar.llm.components import connected_components
 TOKENS = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HASHES = np.random.default_rng(2024).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-ROWS = "node bigint, leads boolean, set_key bigint, sketch binary"
+ROWS = "node bigint, leads boolean, set_key bigint, component bigint, sketch binary"
+CARRIED = ("set_key", "component", "sketch")
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -83,39 +84,29 @@ def _split(frame: DataFrame, percent: int, levels: int = 1) -> DataFrame:
                 own, nodes = _branch(nodes, data[rows], percent)
                 rows = rows[own]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes), pa.array(np.zeros(nodes.size, bool)), *(batch.column(c).take(pa.array(rows)) for c in ("set_key", "sketch"))],
-                names=["node", "leads", "set_key", "sketch"],
+                [pa.array(nodes), pa.array(np.zeros(nodes.size, bool)), *(batch.column(c).take(pa.array(rows)) for c in CARRIED)],
+                names=["node", "leads", *CARRIED],
             )
 
-    return frame.select("node", "leads", "set_key", "sketch").mapInArrow(run, ROWS)
+    return frame.select("node", "leads", *CARRIED).mapInArrow(run, ROWS)
 
 
-def _pairs_in(keys: np.ndarray, data: np.ndarray, percent: int) -> Iterator[tuple[int, int, bool]]:
-    """Pairs of one node that look similar, and whether a pair is to be confirmed first.
+def _pairs_in(data: np.ndarray, components: np.ndarray, percent: int, best: bool) -> Iterator[tuple[int, int]]:
+    """Pairs of members of one node that look similar and are in different components.
 
-    Sets almost equal to the first member of a cluster are paired with it alone. Between
-    clusters every similar pair counts, but each set's most similar one comes first: once it is
-    confirmed, most others can no longer join anything.
+    With ``best``, each member is only paired with the most similar one before it.
     """
     alike = (data[:, None, :] == data[None, :, :]).mean(axis=2)
-    heads: list[int] = []
-    head = np.zeros(len(keys), np.int64)
-    for n in range(len(keys)):
-        near = [h for h in heads if alike[n, h] >= 0.95]
-        head[n] = near[0] if near else n
-        if near:
-            yield int(keys[near[0]]), int(keys[n]), True
-        else:
-            heads.append(n)
-    floor = percent / 100 - 0.16  # over three standard errors of the estimate
-    between = np.where(head[:, None] > head[None, :], alike, 0.0)
-    best = between.argmax(axis=1)
-    for n, m in np.argwhere(between >= floor):
-        yield int(keys[m]), int(keys[n]), bool(best[n] == m)
+    alike[components[:, None] == components[None, :]] = 0.0
+    alike = np.tril(alike, -1)
+    if best:
+        alike[np.arange(alike.shape[1])[None, :] != alike.argmax(axis=1)[:, None]] = 0.0
+    # The least similarity is over three standard errors of the estimate below the threshold.
+    yield from np.argwhere(alike >= percent / 100 - 0.16).tolist()
 
 
-def _compare(frame: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of sets that share a node and look similar; ``first`` ones are to be tried first."""
+def _compare(frame: DataFrame, percent: int, best: bool) -> DataFrame:
+    """Pairs ``a, b`` of sets that share a node and look similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -133,33 +124,33 @@ def _compare(frame: DataFrame, percent: int) -> DataFrame:
         nodes = table.column("node").to_numpy()
         starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]]) if nodes.size else np.zeros(0, int)
         sizes = np.diff(np.r_[starts, nodes.size])
-        keys, sketches = table.column("set_key").to_numpy(), table.column("sketch")
-        found: dict[tuple[int, int], bool] = {}
+        keys, components = table.column("set_key").to_numpy(), table.column("component").to_numpy()
+        sketches, found = table.column("sketch"), set()
         for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True):
             data = np.frombuffer(b"".join(sketches.slice(start, size).to_pylist()), "<u2").reshape(-1, TOKENS)
-            for a, b, first in _pairs_in(keys[start : start + size], data, percent):
-                if a != b:
-                    pair = (a, b) if a < b else (b, a)
-                    found[pair] = first or found.get(pair, False)
+            own = keys[start : start + size].tolist()
+            for n, m in _pairs_in(data, components[start : start + size], percent, best):
+                found.add((min(own[n], own[m]), max(own[n], own[m])))
         a, b = list(zip(*found, strict=True)) or [(), ()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(found.values(), pa.bool_())], names=["a", "b", "first"]
-        )
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     together = frame.repartition("node").sortWithinPartitions("node", F.desc("leads"), "set_key")
-    return together.mapInArrow(run, "a bigint, b bigint, first boolean")
+    return together.mapInArrow(run, "a bigint, b bigint")
+
 
+def _candidates(sets: DataFrame, percent: int, trees: int, small: int, depth: int, best: bool) -> DataFrame:
+    """Pairs of similar sets of different components, from all trees.
 
-def _candidates(sets: DataFrame, percent: int, trees: int, small: int, depth: int) -> DataFrame:
-    """Pairs of similar sets from all trees, with at most ``depth`` tokens chosen on a path."""
+    At most ``depth`` tokens are chosen on a path.
+    """
     roots = sets.select(
         F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(trees).cast("bigint"))).alias("node"),
-        F.lit(False).alias("leads"), "set_key", "sketch",
+        F.lit(False).alias("leads"), *CARRIED,
     )
     frame, done = _split(roots, percent, levels=2), []
     for level in range(2, depth + 1):
         large = stored(frame.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > small), "large-nodes")
-        done.append(_compare(frame.join(large, "node", "left_anti"), percent))
+        done.append(_compare(frame.join(large, "node", "left_anti"), percent, best))
         if large.isEmpty():
             break
         frame = stored(frame.join(large.select("node"), "node", "left_semi"), "large-node-sets")
@@ -168,18 +159,18 @@ def _candidates(sets: DataFrame, percent: int, trees: int, small: int, depth: in
         else:
             # So many shared tokens mark one tight cluster. It is compared in portions, each
             # together with the same leading member.
-            first = frame.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("set_key", "sketch")).alias("lead"))
+            first = frame.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*CARRIED)).alias("lead"))
             portions = F.ceil(F.col("n") / small).cast("bigint")
             members = frame.join(first.select("node", portions.alias("portions")), "node").select(
-                F.xxhash64("node", F.pmod(F.xxhash64("set_key", "node"), "portions")).alias("node"), "leads", "set_key", "sketch"
+                F.xxhash64("node", F.pmod(F.xxhash64("set_key", "node"), "portions")).alias("node"), "leads", *CARRIED
             )
             leads = first.select("node", "lead", F.explode(F.sequence(F.lit(0).cast("bigint"), portions - 1)).alias("portion"))
-            leads = leads.select(F.xxhash64("node", "portion").alias("node"), F.lit(True).alias("leads"), "lead.set_key", "lead.sketch")
-            done.append(_compare(members.unionAll(leads), percent))
+            leads = leads.select(F.xxhash64("node", "portion").alias("node"), F.lit(True).alias("leads"), "lead.*")
+            done.append(_compare(members.unionAll(leads), percent, best))
     out = done[0]
     for more in done[1:]:
         out = out.unionAll(more)
-    return stored(out.groupBy("a", "b").agg(F.max("first").alias("first")), "similar-pairs")
+    return stored(out.where("a <> b").distinct(), "similar-pairs")
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -235,21 +226,23 @@ def near_duplicates(
             F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("holder"), F.min("sketch").alias("sketch")
         ), "distinct-sets",
     )
-    pairs = _candidates(sets, percent, trees, small, depth)
-    wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "set_key", "left_semi")
-    holders = wanted.select("set_key", F.col("holder.doc_id").alias("_id"), F.col("holder.text_key").alias("text_key"))
-    texts = docs.join(
-        holders, (docs["text_key"] == holders["text_key"]) & docs["doc_id"].eqNullSafe(holders["_id"])
-    ).select("set_key", "text")
-    texts = stored(texts, "similar-texts")
-    links = stored(_confirm(pairs.where("first"), texts, words, percent), "links")
+    def confirmed(sets: DataFrame, best: bool) -> DataFrame:
+        pairs = _candidates(sets, percent, trees, small, depth, best)
+        wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "set_key", "left_semi")
+        holders = wanted.select("set_key", F.col("holder.doc_id").alias("_id"), F.col("holder.text_key").alias("text_key"))
+        texts = docs.join(
+            holders, (docs["text_key"] == holders["text_key"]) & docs["doc_id"].eqNullSafe(holders["_id"])
+        ).select("set_key", "text")
+        return stored(_confirm(pairs, stored(texts, "similar-texts"), words, percent), "links")
+
+    # The most similar sets first. After that only pairs between components can add anything,
+    # so that a large group never gives all its pairs.
+    links = confirmed(sets.withColumn("component", F.col("set_key")), best=True)
     groups = connected_components(links)
-    # What is left matters only between sets that are still apart.
-    joined_by = [groups.select(F.col("node").alias(c), F.col("component").alias(f"in_{c}")) for c in ("a", "b")]
-    apart = pairs.where("not first").join(joined_by[0], "a", "left").join(joined_by[1], "b", "left").where(
-        F.coalesce("in_a", "a") != F.coalesce("in_b", "b")
+    apart = sets.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+        "component", F.coalesce("component", "set_key")
     )
-    more = stored(_confirm(apart.select("a", "b"), texts, words, percent), "more-links")
+    more = confirmed(stored(apart, "components"), best=False)
     if not more.isEmpty():
         groups = connected_components(links.unionAll(more))
     groups = groups.withColumnRenamed("node", "set_key")
