@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.jobs.common import first_batch, given_star, lines
+from tripstar.jobs.common import delivered_lines, first_batch, given_star, lines
 from tripstar.plans import batch as B
 
 NULL_TOKENS_SQL = "('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')"
@@ -28,6 +28,16 @@ FROM (SELECT DISTINCT batch_id, line_no, region, origin_coord, destination_coord
       FROM trip_records)
 """
 
+# The same lines with their text exactly as delivered.
+DELIVERED_LINES_SQL = """
+SELECT DISTINCT batch_id, line_no, region, origin_coord, destination_coord, datetime, datasource FROM trip_records
+"""
+
+
+def _as_delivered(sql: str) -> str:
+    return sql.replace(ALL_LINES_SQL, DELIVERED_LINES_SQL)
+
+
 FIRST_BATCH_SQL = "(SELECT batch_id FROM trip_batches ORDER BY received_at, batch_id LIMIT 1)"
 
 BATCH_LINES_SQL = f"SELECT * FROM ({ALL_LINES_SQL}) WHERE batch_id = {FIRST_BATCH_SQL}"
@@ -64,15 +74,15 @@ EXTRACT_POINTS_SQL = f"""
 SELECT batch_id, line_no, origin_longitude, origin_latitude, destin_longitude, destin_latitude FROM ({PARSED_SQL})
 """
 
-PARSE_TIMESTAMPS_SQL = f"""
+PARSE_TIMESTAMPS_SQL = _as_delivered(f"""
 SELECT batch_id, line_no, datetime AS datetime_text, parsed_datetime AS datetime FROM ({PARSED_SQL})
-"""
+""")
 
-DERIVE_COLUMNS_SQL = f"""
+DERIVE_COLUMNS_SQL = _as_delivered(f"""
 SELECT batch_id, line_no, region, origin_coord, destination_coord, parsed_datetime AS datetime, datasource,
        origin_longitude, origin_latitude, destin_longitude, destin_latitude
 FROM ({PARSED_SQL})
-"""
+""")
 
 
 def validate_sql(parsed_sql: str) -> str:
@@ -92,20 +102,20 @@ UNION ALL SELECT batch_id, line_no, 'region_length' FROM p WHERE length(region)
 
 VALIDATE_TRIP_BATCH_SQL = validate_sql(BATCH_PARSED_SQL)
 
-DISTINCT_DATASOURCES_SQL = f"""
+DISTINCT_DATASOURCES_SQL = _as_delivered(f"""
 SELECT row_number() OVER (ORDER BY first_line) AS seen_order, datasource, first_line
 FROM (SELECT datasource, min(line_no) AS first_line FROM ({BATCH_LINES_SQL}) GROUP BY datasource)
-"""
+""")
 
-DISTINCT_POINTS_SQL = f"""
+DISTINCT_POINTS_SQL = _as_delivered(f"""
 SELECT CASE WHEN role = 0 THEN 'origin' ELSE 'destination' END AS role, longitude, latitude, region,
        min(line_no) AS first_line
 FROM ({BATCH_ENDS_SQL}) GROUP BY 1, 2, 3, 4
-"""
+""")
 
-UNION_ENDPOINTS_SQL = f"SELECT line_no, CAST(role AS INTEGER) AS role, longitude, latitude, region FROM ({BATCH_ENDS_SQL})"
+UNION_ENDPOINTS_SQL = _as_delivered(f"SELECT line_no, CAST(role AS INTEGER) AS role, longitude, latitude, region FROM ({BATCH_ENDS_SQL})")
 
-FIRST_REGION_PER_POINT_SQL = f"""
+FIRST_REGION_PER_POINT_SQL = _as_delivered(f"""
 WITH e AS (SELECT * FROM ({BATCH_ENDS_SQL}) WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
 w AS (SELECT longitude, latitude, (list(region ORDER BY role, line_no))[1] AS region,
              min(role * 1e12 + line_no) < 1e12 AS by_origin
@@ -116,16 +126,16 @@ SELECT w.longitude, w.latitude,
        CASE WHEN s.longitude IS NOT NULL THEN s.region ELSE w.region END AS region,
        CASE WHEN s.longitude IS NOT NULL THEN 'stored' WHEN by_origin THEN 'origin' ELSE 'destination' END AS winner
 FROM w LEFT JOIN s ON s.longitude = w.longitude AND s.latitude = w.latitude
-"""
+""")
 
-ANTI_JOIN_NEW_MEMBERS_SQL = f"""
+ANTI_JOIN_NEW_MEMBERS_SQL = _as_delivered(f"""
 SELECT DISTINCT 'location' AS kind, longitude AS key_1, latitude AS key_2 FROM ({BATCH_ENDS_SQL}) e
 WHERE longitude IS NOT NULL AND latitude IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM location_dim l WHERE l.longitude = e.longitude AND l.latitude = e.latitude)
 UNION ALL
 SELECT DISTINCT 'source', datasource, NULL FROM ({BATCH_LINES_SQL}) b
 WHERE datasource IS NOT NULL AND NOT EXISTS (SELECT 1 FROM source_dim s WHERE s.source_name = b.datasource)
-"""
+""")
 
 SURROGATE_KEYS_SQL = f"""
 SELECT line_no, (SELECT max(id) FROM trip_fact) + row_number() OVER (ORDER BY line_no) AS id FROM ({BATCH_LINES_SQL})
@@ -145,24 +155,28 @@ FROM ({BATCH_PARSED_SQL}) p LEFT JOIN {_STORED_PAIRS} k
   ON k.longitude = p.destin_longitude AND k.latitude = p.destin_latitude
 """
 
-LOOKUP_DATASOURCE_KEY_SQL = f"""
+LOOKUP_DATASOURCE_KEY_SQL = _as_delivered(f"""
 SELECT p.line_no, p.datasource, k.id AS datasource_id
 FROM ({BATCH_LINES_SQL}) p LEFT JOIN (SELECT source_name, min(id) AS id FROM source_dim GROUP BY source_name) k
   ON k.source_name = p.datasource
-"""
+""")
 
-UNION_ALL_SQL = f"""
+UNION_ALL_SQL = _as_delivered(f"""
 SELECT longitude, latitude, region, 'stored' AS origin, id AS seq FROM location_dim
 UNION ALL
 SELECT longitude, latitude, region, CASE WHEN role = 0 THEN 'origin' ELSE 'destination' END, line_no
 FROM ({BATCH_ENDS_SQL})
-"""
+""")
 
 
 def _batch(spark: SparkSession, folder: str, batch_id: int | None) -> DataFrame:
     return lines(spark, folder, batch_id if batch_id is not None else first_batch(spark, folder))
 
 
+def _delivered_batch(spark: SparkSession, folder: str, batch_id: int | None) -> DataFrame:
+    return delivered_lines(spark, folder, batch_id if batch_id is not None else first_batch(spark, folder))
+
+
 def extract_points(spark: SparkSession, folder: str) -> DataFrame:
     """Longitude and latitude text of both points of every delivered line."""
     return B.extract_points(lines(spark, folder))
@@ -170,12 +184,12 @@ def extract_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed start time of every delivered line (NULL when not a valid time)."""
-    return B.parse_timestamps(lines(spark, folder))
+    return B.parse_timestamps(delivered_lines(spark, folder))
 
 
 def derive_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered line parsed: coordinate columns and timestamp beside the raw columns."""
-    return B.derive_batch(lines(spark, folder))
+    return B.derive_batch(delivered_lines(spark, folder))
 
 
 def validate_trip_batch(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
@@ -185,27 +199,27 @@ def validate_trip_batch(spark: SparkSession, folder: str, batch_id: int | None =
 
 def distinct_datasources(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
     """Source texts of one batch in order of first appearance."""
-    return B.distinct_datasources(_batch(spark, folder, batch_id))
+    return B.distinct_datasources(_delivered_batch(spark, folder, batch_id))
 
 
 def distinct_points(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
     """Distinct (role, point, region) triples of one batch."""
-    return B.distinct_points(_batch(spark, folder, batch_id))
+    return B.distinct_points(_delivered_batch(spark, folder, batch_id))
 
 
 def union_endpoints(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
     """Origins and destinations of one batch pooled with their role."""
-    return B.union_endpoints(_batch(spark, folder, batch_id))
+    return B.union_endpoints(_delivered_batch(spark, folder, batch_id))
 
 
 def first_region_per_point(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
     """The region each point of one batch keeps, and which writer decided it."""
-    return B.first_region_per_point(_batch(spark, folder, batch_id), given_star(spark, folder).location)
+    return B.first_region_per_point(_delivered_batch(spark, folder, batch_id), given_star(spark, folder).location)
 
 
 def anti_join_new_members(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
     """Points and source names of one batch the stored dimensions lack."""
-    return B.anti_join_new_members(_batch(spark, folder, batch_id), given_star(spark, folder))
+    return B.anti_join_new_members(_delivered_batch(spark, folder, batch_id), given_star(spark, folder))
 
 
 def surrogate_keys(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
@@ -227,9 +241,9 @@ def lookup_destination_key(spark: SparkSession, folder: str, batch_id: int | Non
 
 def lookup_datasource_key(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
     """Stored source id of each line's source name."""
-    return B.lookup_datasource_key(_batch(spark, folder, batch_id), given_star(spark, folder).source)
+    return B.lookup_datasource_key(_delivered_batch(spark, folder, batch_id), given_star(spark, folder).source)
 
 
 def union_all(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
     """Stored points stacked with one batch's parsed points, duplicates kept."""
-    return B.union_all(_batch(spark, folder, batch_id), given_star(spark, folder).location)
+    return B.union_all(_delivered_batch(spark, folder, batch_id), given_star(spark, folder).location)

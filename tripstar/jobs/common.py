@@ -23,6 +23,11 @@ def lines(spark: SparkSession, folder: str, batch_ids=None) -> DataFrame:
     return read_trip_lines(spark, f"{folder}/trip_records.parquet", batch_ids)
 
 
+def delivered_lines(spark: SparkSession, folder: str, batch_ids=None) -> DataFrame:
+    """Trip lines of ``folder`` with their text exactly as delivered, each (batch_id, line_no) once."""
+    return read_trip_lines(spark, f"{folder}/trip_records.parquet", batch_ids, tokens=None)
+
+
 def deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return read_deliveries(spark, f"{folder}/trip_batches.parquet")
 

@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstar.jobs.batch_steps import ALL_LINES_SQL, PARSED_SQL, TIME_SQL
-from tripstar.jobs.common import deliveries, given_star, lines
+from tripstar.jobs.batch_steps import ALL_LINES_SQL, DELIVERED_LINES_SQL, PARSED_SQL, TIME_SQL
+from tripstar.jobs.common import delivered_lines, deliveries, given_star, lines
 from tripstar.plans import deliveries as D
 
 _ENDS_SQL = f"""
@@ -31,12 +31,12 @@ GROUP BY 1, 2, 3
 DUPLICATE_TRIP_ROWS_SQL = f"""
 SELECT region, origin_coord, destination_coord, datetime, datasource, count(*) AS n_lines,
        count(DISTINCT batch_id) AS n_batches, min(batch_id) AS first_batch_id,
-       min(line_no) FILTER (WHERE batch_id = (SELECT min(batch_id) FROM ({ALL_LINES_SQL}) y
+       min(line_no) FILTER (WHERE batch_id = (SELECT min(batch_id) FROM ({DELIVERED_LINES_SQL}) y
            WHERE y.region IS NOT DISTINCT FROM x.region AND y.origin_coord IS NOT DISTINCT FROM x.origin_coord
              AND y.destination_coord IS NOT DISTINCT FROM x.destination_coord
              AND y.datetime IS NOT DISTINCT FROM x.datetime AND y.datasource IS NOT DISTINCT FROM x.datasource))
          AS first_line_no
-FROM ({ALL_LINES_SQL}) x
+FROM ({DELIVERED_LINES_SQL}) x
 GROUP BY region, origin_coord, destination_coord, datetime, datasource
 HAVING count(*) >= 2
 """
@@ -83,7 +83,7 @@ def region_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Line contents delivered more than once."""
-    return D.duplicate_trip_rows(lines(spark, folder))
+    return D.duplicate_trip_rows(delivered_lines(spark, folder))
 
 
 def source_first_seen(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.dates import quarter_name
 from tripstar.operators.endpoints import endpoint_ids, endpoint_matches, location_endpoint_stats
-from tripstar.operators.keys import assign_dense_ids
 from tripstar.sources.star import Star
 
 DEPOT_LONGITUDE = "11.20418830157734"
@@ -263,13 +262,32 @@ def semi_join_regions(star: Star) -> DataFrame:
 
 
 def sort_trips_desc(star: Star) -> DataFrame:
-    """Matches of the two busiest regions, newest first, with their 1-based position."""
-    rows = semi_join_regions(star)
-    ordered = rows.orderBy(
+    """Matches of the two busiest regions, newest first, with their 1-based position.
+
+    Rows are numbered within the hour of their time, or within region, source and a range of
+    fact ids where they have none. A row's bucket depends on the row alone, so positions do not
+    change if a part of the plan runs again.
+    """
+    untimed = F.col("datetime").isNull()
+    rows = semi_join_regions(star).withColumns({
+        "_hour": F.date_trunc("hour", "datetime"),
+        "_region": F.when(untimed, F.col("region")),
+        "_source": F.when(untimed, F.col("datasource_id")),
+        "_range": F.when(untimed, F.floor(F.col("fact_id") / (1 << 20))),
+    })
+    bucket = ["_hour", "_region", "_source", "_range"]
+    order = [F.desc_nulls_first("_hour"), F.asc("_region"), F.asc_nulls_last("_source"), F.asc("_range")]
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
+    first = rows.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n")).select(
+        *(F.col(c).alias(f"{c}_of") for c in bucket), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    )
+    within = Window.partitionBy(*bucket).orderBy(
         F.desc_nulls_first("datetime"), F.asc("region"), F.asc_nulls_last("datasource_id"), F.asc("fact_id")
-    ).withColumn("_seq", F.monotonically_increasing_id())
-    numbered = assign_dense_ids(ordered, ["_seq"], 0, "position", chunk=1 << 33)
-    return numbered.select("position", "fact_id", "datasource_id", "region", "datetime").orderBy("position")
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_of")) for c in bucket]
+    numbered = rows.withColumn("_nth", F.row_number().over(within)).join(first, same)
+    position = (F.col("_before") + F.col("_nth")).cast("bigint").alias("position")
+    return numbered.select(position, "fact_id", "datasource_id", "region", "datetime").orderBy("position")
 
 
 def sort_regions_asc(star: Star) -> DataFrame:

@@ -28,7 +28,7 @@ def apply_null_tokens(df: DataFrame, columns=RAW_TRIP_COLUMNS, tokens=NULL_TOKEN
 
 
 def trip_lines(records: DataFrame, batch_ids=None, tokens=NULL_TOKENS) -> DataFrame:
-    """Each (batch_id, line_no) once, with missing-value tokens as NULL.
+    """Each (batch_id, line_no) once, with missing-value tokens as NULL; ``tokens=None`` keeps the text.
 
     ``batch_ids`` keeps only those batches; the filter runs before deduplication so it
     reaches the scan.
@@ -38,11 +38,11 @@ def trip_lines(records: DataFrame, batch_ids=None, tokens=NULL_TOKENS) -> DataFr
         records = records.where(F.col("batch_id").isin(ids))
     # Rows sharing a key are copies (retried deliveries), so any one of them will do.
     lines = records.select("batch_id", "line_no", *RAW_TRIP_COLUMNS).dropDuplicates(["batch_id", "line_no"])
-    return apply_null_tokens(lines, tokens=tokens)
+    return lines if tokens is None else apply_null_tokens(lines, tokens=tokens)
 
 
 def read_trip_lines(spark: SparkSession, path: str, batch_ids=None, tokens=NULL_TOKENS) -> DataFrame:
-    """Read a trip-line table (parquet) as cleaned lines; see :func:`trip_lines`."""
+    """Read a trip-line table (parquet) as lines; see :func:`trip_lines`."""
     return trip_lines(spark.read.parquet(path), batch_ids, tokens)
 
 
