@@ -21,8 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.common import map_rows
-
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 # Characters that are used in place of letters, with the letters they resemble.
 RESEMBLES = {
@@ -181,12 +179,18 @@ def train(
     picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     sample = docs.select("doc_id", "text").join(picked, "doc_id").select("toxic", "text")
 
-    def make():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(Restorer(letters))
-        return lambda toxic, text: [(int(toxic), sorted(vocabulary.words([text])[0]))]
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                words = [sorted(own) for own in vocabulary.words(part.column("text").to_pylist())]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("toxic").cast(pa.int64()), pa.array(words, pa.list_(pa.string()))], names=["toxic", "words"]
+                )
 
     # One row of distinct words per sampled document; only words of several documents go on.
-    rows = map_rows(sample, make, "toxic bigint, words array<string>").withColumn(
+    rows = sample.mapInArrow(run, "toxic bigint, words array<string>").withColumn(
         "row", F.monotonically_increasing_id()
     ).persist()
     size, positive = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
