@@ -84,3 +84,10 @@ def test_answers_do_not_depend_on_partitioning(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert results[0] == results[1]
+
+
+def test_top_region_questions_scan_the_facts_once(spark):
+    for job in (analytics.latest_datasource_top_regions, analytics.latest_datasource_per_region):
+        plan = _plan(job(spark, data_dir("sf0.001")))
+        scans = [line for line in plan.splitlines() if "ReadSchema" in line and "location_orig_id" in line]
+        assert len(scans) == 1, job.__name__

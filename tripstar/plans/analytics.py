@@ -47,11 +47,15 @@ def top_regions(star: Star, k: int = 2) -> DataFrame:
     return _top(region_counts(star), k).select("rank", "region", "trip_count")
 
 
+def _region_stats(star: Star) -> DataFrame:
+    """(region, trip_count, latest): both from one pass over the facts."""
+    return location_stats(star).groupBy("region").agg(
+        F.sum("n_matches").cast("bigint").alias("trip_count"), F.max("latest").alias("latest")
+    )
+
+
 def _top_region_stats(star: Star, k: int = 2) -> DataFrame:
-    stats = location_stats(star)
-    counts = stats.groupBy("region").agg(F.sum("n_matches").cast("bigint").alias("trip_count"))
-    top = _top(counts, k).where(F.col("region").isNotNull()).select("region")
-    return stats.join(top, "region", "left_semi")
+    return _top(_region_stats(star), k).where(F.col("region").isNotNull())
 
 
 def _latest_overall(stats: DataFrame) -> DataFrame:
@@ -82,12 +86,8 @@ def latest_datasource_top_regions(star: Star) -> DataFrame:
 
 def latest_datasource_per_region(star: Star) -> DataFrame:
     """For each of the two busiest regions, the source of its latest timed trip."""
-    best = (
-        _top_region_stats(star)
-        .groupBy("region")
-        .agg(F.max("latest").alias("latest"))
-        .where(F.col("latest").isNotNull())
-        .select("region", (-F.col("latest.neg_source")).alias("datasource_id"), F.col("latest.datetime").alias("datetime"))
+    best = _top_region_stats(star).where(F.col("latest").isNotNull()).select(
+        "region", (-F.col("latest.neg_source")).alias("datasource_id"), F.col("latest.datetime").alias("datetime")
     )
     return _with_source_name(best, star.source)
 
@@ -98,9 +98,7 @@ def region_summary(star: Star) -> DataFrame:
     The same summary a folder stream keeps current per micro-batch; ties on the latest
     time go to the lowest source id (NULL last).
     """
-    per = location_stats(star).groupBy("region").agg(
-        F.sum("n_matches").cast("bigint").alias("trip_count"), F.max("latest").alias("latest")
-    )
+    per = _region_stats(star)
     names = star.source.select(F.col("id").alias("latest_datasource_id"), F.col("source_name").alias("latest_datasource"))
     return per.select(
         "region", "trip_count", F.col("latest.datetime").alias("latest_datetime"),
@@ -301,20 +299,17 @@ def sort_regions_asc(star: Star) -> DataFrame:
 
 def cte_chain(star: Star) -> DataFrame:
     """One row explaining the latest-source answer: top two regions, latest time, chosen source."""
-    top = top_regions(star, 2)
+    top = _top(_region_stats(star), 2)
     row = top.agg(
         F.max(F.when(F.col("rank") == 1, F.col("region"))).alias("first_region"),
         F.max(F.when(F.col("rank") == 1, F.col("trip_count"))).alias("first_count"),
         F.max(F.when(F.col("rank") == 2, F.col("region"))).alias("second_region"),
         F.max(F.when(F.col("rank") == 2, F.col("trip_count"))).alias("second_count"),
+        F.max(F.when(F.col("region").isNotNull(), F.col("latest.datetime"))).alias("max_datetime"),
     )
-    latest = latest_datasource_top_regions(star)
-    return row.select(
-        "*",
-        max_datetime(star).select("top_max").scalar().alias("max_datetime"),
-        latest.select("latest_datasource").scalar().alias("latest_datasource"),
-        latest.select("datasource_id").scalar().alias("datasource_id"),
-        latest.select("latest_datetime").scalar().alias("latest_datetime"),
+    chosen = latest_datasource_top_regions(star).select(F.struct("latest_datasource", "datasource_id", "latest_datetime"))
+    return row.withColumn("_chosen", chosen.scalar()).select(
+        *row.columns, "_chosen.latest_datasource", "_chosen.datasource_id", "_chosen.latest_datetime"
     )
 
 
