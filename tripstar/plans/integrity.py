@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.schemas import MAX_LENGTHS
+from tripstar.session import stored
 from tripstar.sources.star import Star
 
 # Stored table names as the checks report them, with their star member.
@@ -86,8 +87,8 @@ def check_primary_key(star: Star) -> DataFrame:
 def check_foreign_keys(star: Star) -> DataFrame:
     """(fact_id, column_name, missing_id) per fact key naming no dimension member.
 
-    The distinct referenced ids are checked first (a small set), then only the facts naming
-    a missing id are fetched, so the fact table is never shuffled whole for the check.
+    The distinct referenced ids are checked first and the missing ones written out. Their size
+    is then known, and as long as they are few the facts are filtered where they lie.
     """
     refs = star.fact.select(
         F.col("id").alias("fact_id"),
@@ -104,7 +105,7 @@ def check_foreign_keys(star: Star) -> DataFrame:
     members = star.location.select(F.lit("location").alias("kind"), F.col("id").alias("ref")).unionByName(
         star.source.select(F.lit("source").alias("kind"), F.col("id").alias("ref"))
     )
-    missing = used.join(members, ["kind", "ref"], "left_anti")
+    missing = stored(used.join(members, ["kind", "ref"], "left_anti"), "missing-ids")
     return (
         refs.withColumn("kind", kind)
         .join(missing, ["kind", "ref"], "left_semi")
