@@ -56,6 +56,8 @@ COMMITS = T.StructType([
     T.StructField("last_fact_id", T.LongType()),
 ])
 
+DERIVED = "load with derived tables"  # kind of a commit that also publishes such tables
+
 # Stored tables: dimensions and facts carry the batch that added each row.
 TABLES = {
     "dim_location": T.StructType(list(DIM_LOCATION.fields) + [T.StructField("batch_id", T.LongType())]),
@@ -101,7 +103,9 @@ class Warehouse:
         schema = _with_load(TABLES[table])
         try:
             return self.spark.read.schema(schema).option("basePath", self._path(table)).parquet(self._path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             # No load has written this table yet.
             return self.spark.createDataFrame([], schema)
 
@@ -113,7 +117,10 @@ class Warehouse:
         try:
             self.spark.read.parquet(self._path("commits"))
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            # The second condition is a folder without a finished file: creation was cut off.
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return False
 
     # ---- lifecycle ---------------------------------------------------------------------
@@ -206,18 +213,21 @@ class Warehouse:
         """Path of a table derived from the star and versioned by load (see ``side_table``)."""
         return self._path(name, load_id)
 
-    def side_table(self, name: str, schema: T.StructType, commit: Commit | None = None) -> DataFrame:
-        """The latest committed version of a derived table (empty if none has rows yet)."""
-        commit = commit or self.last_commit()
-        try:
-            df = self.spark.read.schema(_with_load(schema)).option("basePath", self._path(name)).parquet(self._path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        df = df.where(F.col("load_id") <= commit.load_id)
-        latest = df.agg(F.max("load_id")).first()[0]
-        if latest is None:
-            return self.spark.createDataFrame([], schema)
-        return df.where(F.col("load_id") == latest).drop("load_id")
+    def side_table(self, name: str, schema: T.StructType, commit: Commit) -> tuple[int | None, DataFrame | None]:
+        """The latest version of a derived table as of ``commit``: its load and its rows, or neither.
+
+        Only loads committed together with derived tables count, so what a load left behind that
+        died before its commit is never read.
+        """
+        derived = self._read("commits", 0, commit.load_id).where(F.col("kind") == DERIVED)
+        version = derived.agg(F.max("load_id")).first()[0]
+        if version is None:
+            return None, None
+        return version, self.spark.read.schema(schema).parquet(self.side_path(name, version))
+
+    def loaded_facts(self, first: int, last: int) -> DataFrame:
+        """Facts written by the loads ``first`` to ``last``."""
+        return self._read("fact_trips", first, last).select(*FACT_COLUMNS)
 
     # ---- loading -----------------------------------------------------------------------
     def load(
@@ -290,7 +300,7 @@ class Warehouse:
         classified.unpersist()
         self._commit(
             load_id,
-            "load",
+            "load" if before_commit is None else DERIVED,
             {
                 "last_location_id": commit.last_location_id + (counts.l or 0),
                 "last_source_id": commit.last_source_id + (counts.s or 0),
