@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tripstar.llm.common import map_rows, stored
 from tripstar.llm.components import connected_components
 
-TOKENS = 64
+TOKENS = 128
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HASHES = np.random.default_rng(2024).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 ROWS = "node bigint, leads boolean, set_key bigint, component bigint, sketch binary"
@@ -43,11 +43,11 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
-    """For each of ``TOKENS`` hash functions, 16 bits of the least value over the set."""
+    """For each of ``TOKENS`` hash functions, 8 bits of the least value over the set."""
     least = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, hashes.size, 2048):
         np.minimum(least, (hashes[at : at + 2048, None] * _HASHES).min(axis=0), out=least)
-    return (least * _MIX >> np.uint64(48)).astype("<u2")
+    return (least * _MIX >> np.uint64(56)).astype(np.uint8)
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -78,7 +78,7 @@ def _split(frame: DataFrame, percent: int, levels: int = 1) -> DataFrame:
             nodes = batch.column("node").to_numpy()
             if not nodes.size:
                 continue
-            data = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), "<u2").reshape(-1, TOKENS)
+            data = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, TOKENS)
             rows = np.arange(nodes.size)
             for _ in range(levels):
                 own, nodes = _branch(nodes, data[rows], percent)
@@ -101,8 +101,9 @@ def _pairs_in(data: np.ndarray, components: np.ndarray, percent: int, best: bool
     alike = np.tril(alike, -1)
     if best:
         alike[np.arange(alike.shape[1])[None, :] != alike.argmax(axis=1)[:, None]] = 0.0
-    # The least similarity is over three standard errors of the estimate below the threshold.
-    yield from np.argwhere(alike >= percent / 100 - 0.16).tolist()
+    # Three and a half standard errors of the estimate below the threshold.
+    share = percent / 100
+    yield from np.argwhere(alike >= share - 3.5 * np.sqrt(share * (1 - share) / TOKENS)).tolist()
 
 
 def _compare(frame: DataFrame, percent: int, best: bool) -> DataFrame:
@@ -127,7 +128,7 @@ def _compare(frame: DataFrame, percent: int, best: bool) -> DataFrame:
         keys, components = table.column("set_key").to_numpy(), table.column("component").to_numpy()
         sketches, found = table.column("sketch"), set()
         for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True):
-            data = np.frombuffer(b"".join(sketches.slice(start, size).to_pylist()), "<u2").reshape(-1, TOKENS)
+            data = np.frombuffer(b"".join(sketches.slice(start, size).to_pylist()), np.uint8).reshape(-1, TOKENS)
             own = keys[start : start + size].tolist()
             for n, m in _pairs_in(data, components[start : start + size], percent, best):
                 found.add((min(own[n], own[m]), max(own[n], own[m])))
