@@ -105,7 +105,7 @@ FACT_APPEND_SQL = f"SELECT * FROM trip_fact UNION ALL ({BUILD_FACT_TRIPS_SQL})"
 
 # Every delivery in arrival order, in closed form: first writers and ids follow
 # (arrival, batch_id, role, line_no) over the accepted batches.
-_ACCEPTED = f"""
+ACCEPTED_SQL = f"""
 WITH a AS (SELECT batch_id, min(received_at) AS arrived FROM trip_batches GROUP BY batch_id),
 p AS (SELECT p.*, a.arrived FROM ({PARSED_SQL}) p JOIN a USING (batch_id)),
 bad AS (SELECT DISTINCT batch_id FROM p
@@ -117,9 +117,9 @@ SELECT * FROM p WHERE batch_id NOT IN (SELECT batch_id FROM bad)
 """
 
 _ALL_ENDS = f"""
-SELECT arrived, batch_id, 0 AS role, line_no, origin_longitude AS lon, origin_latitude AS lat, region FROM ({_ACCEPTED})
+SELECT arrived, batch_id, 0 AS role, line_no, origin_longitude AS lon, origin_latitude AS lat, region FROM ({ACCEPTED_SQL})
 UNION ALL
-SELECT arrived, batch_id, 1, line_no, destin_longitude, destin_latitude, region FROM ({_ACCEPTED})
+SELECT arrived, batch_id, 1, line_no, destin_longitude, destin_latitude, region FROM ({ACCEPTED_SQL})
 """
 
 BACKFILL_STAR_SQL = f"""
@@ -140,7 +140,7 @@ _ALL_NEW_SOURCES = f"""
 SELECT (SELECT max(id) FROM source_dim) + row_number() OVER (ORDER BY k) AS id, datasource, first_batch_id
 FROM (SELECT datasource, min((arrived, batch_id, line_no)) AS k,
              (list(batch_id ORDER BY arrived, batch_id, line_no))[1] AS first_batch_id
-      FROM ({_ACCEPTED}) x
+      FROM ({ACCEPTED_SQL}) x
       WHERE datasource NOT IN (SELECT source_name FROM source_dim WHERE source_name IS NOT NULL)
       GROUP BY datasource)
 """
@@ -166,7 +166,7 @@ src AS (SELECT source_name AS datasource, min(id) AS id FROM source_dim GROUP BY
         UNION ALL SELECT datasource, id FROM ({_ALL_NEW_SOURCES}))
 SELECT (SELECT max(id) FROM trip_fact) + row_number() OVER (ORDER BY x.arrived, x.batch_id, x.line_no) AS id,
        o.id AS location_orig_id, d.id AS location_dest_id, s.id AS datasource_id, x.parsed_datetime AS datetime
-FROM ({_ACCEPTED}) x
+FROM ({ACCEPTED_SQL}) x
 LEFT JOIN pts o ON o.lon = x.origin_longitude AND o.lat = x.origin_latitude
 LEFT JOIN pts d ON d.lon = x.destin_longitude AND d.lat = x.destin_latitude
 LEFT JOIN src s ON s.datasource = x.datasource

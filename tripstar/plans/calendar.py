@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.dates import date_part_columns
@@ -46,17 +46,34 @@ def build_dim_time(span: DataFrame) -> DataFrame:
     )
 
 
-def insert_rows(target: DataFrame, span: DataFrame) -> DataFrame:
-    """New calendar rows for ``span``, numbered after the target's largest time_id.
+def append_rows(target: DataFrame, series: DataFrame) -> DataFrame:
+    """Calendar rows for the dates of ``series``, numbered after the target's largest time_id.
 
     Only the ten derived columns are supplied; the others become NULL, and the result is
     laid out in the target's column order, as an INSERT with a column list does.
     """
     last = target.agg(F.coalesce(F.max("time_id"), F.lit(0)).cast("bigint")).scalar()
-    rows = calendar_rows(date_series(span)).withColumn("time_id", (last + F.col("pos")).cast("bigint"))
+    rows = calendar_rows(series).withColumn("time_id", (last + F.col("pos")).cast("bigint"))
     supplied = set(rows.columns) - {"pos"}
     cols = [
         F.col(f.name).cast(f.dataType) if f.name in supplied else F.lit(None).cast(f.dataType).alias(f.name)
         for f in target.schema.fields
     ]
     return rows.select(*cols)
+
+
+def insert_rows(target: DataFrame, span: DataFrame) -> DataFrame:
+    """New calendar rows for every day of ``span``."""
+    return append_rows(target, date_series(span))
+
+
+def missing_rows(target: DataFrame, fact: DataFrame) -> DataFrame:
+    """New calendar rows that close the gaps between the days of ``target`` and the dates of ``fact``."""
+    d = F.to_date("datetime")
+    ends = target.agg(F.min("full_date").alias("start"), F.max("full_date").alias("end")).unionAll(
+        fact.agg(F.min(d), F.max(d))
+    )
+    days = date_series(ends.agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    # One row per missing day, so the window stays small however many trips there are.
+    new = days.join(target.select("full_date"), "full_date", "left_anti")
+    return append_rows(target, new.withColumn("pos", F.row_number().over(Window.orderBy("full_date"))))

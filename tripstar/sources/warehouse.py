@@ -3,7 +3,8 @@
 Layout under ``root``::
 
     dim_location/load_id=N/    dim_datasource/load_id=N/    fact_trips/load_id=N/
-    load_log/load_id=N/        invalid_lines/load_id=N/     staging/load_id=N/
+    dim_time/load_id=N/        load_log/load_id=N/          invalid_lines/load_id=N/
+    staging/load_id=N/         removed_rows/load_id=N/
     commits/load_id=N/         one row per finished load, written last
 
 Load N overwrites its own partitions, so a load that died half-way is simply redone: its
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tripstar.plans import calendar as C
 from tripstar.plans import loading as L
-from tripstar.schemas import DIM_DATASOURCE, DIM_LOCATION, FACT_COLUMNS, FACT_TRIPS, LOCATION_COLUMNS, SOURCE_COLUMNS
+from tripstar.schemas import DIM_DATASOURCE, DIM_LOCATION, DIM_TIME, FACT_COLUMNS, FACT_TRIPS, LOCATION_COLUMNS, SOURCE_COLUMNS
 from tripstar.sources.star import Star
 
 LOAD_LOG = T.StructType([
@@ -56,6 +58,7 @@ COMMITS = T.StructType([
     T.StructField("last_fact_id", T.LongType()),
 ])
 
+CALENDAR = "calendar"  # kind of a commit that replaces the calendar
 DERIVED = "load with derived tables"  # kind of a commit that also publishes such tables
 
 # Stored tables: dimensions and facts carry the batch that added each row.
@@ -63,6 +66,7 @@ TABLES = {
     "dim_location": T.StructType(list(DIM_LOCATION.fields) + [T.StructField("batch_id", T.LongType())]),
     "dim_datasource": T.StructType(list(DIM_DATASOURCE.fields) + [T.StructField("batch_id", T.LongType())]),
     "fact_trips": T.StructType(list(FACT_TRIPS.fields) + [T.StructField("batch_id", T.LongType())]),
+    "dim_time": DIM_TIME,
     "load_log": LOAD_LOG,
     "invalid_lines": INVALID_LINES,
     "commits": COMMITS,
@@ -193,8 +197,10 @@ class Warehouse:
         return self._read("invalid_lines", 0, commit.load_id).drop("load_id")
 
     def processed_batches(self, commit: Commit | None = None) -> DataFrame:
-        """batch_ids loaded or rejected so far: a later delivery of them is a retry."""
-        return self.load_log(commit).where(F.col("status") != "skipped").select("batch_id").distinct()
+        """batch_ids loaded or rejected so far and not taken back: a later delivery of them is a retry."""
+        handled = self.load_log(commit).where(F.col("status") != "skipped")
+        latest = handled.groupBy("batch_id").agg(F.max_by("status", "load_id").alias("status"))
+        return latest.where(F.col("status") != "undone").select("batch_id")
 
     def written(self, table: str, load_id: int) -> DataFrame:
         return self._read(table, load_id, load_id).drop("load_id")
@@ -312,24 +318,98 @@ class Warehouse:
 
     def rewrite(self, star: Star) -> int:
         """Store ``star`` as the new full version of all three tables, keeping the last issued ids."""
+        no_batch = F.lit(None).cast("bigint")
+        return self._rewrite(
+            star.location.withColumn("batch_id", no_batch), star.source.withColumn("batch_id", no_batch),
+            star.fact.withColumn("batch_id", no_batch), self.spark.createDataFrame([], LOAD_LOG),
+        )
+
+    def _rewrite(self, location: DataFrame, source: DataFrame, fact: DataFrame, log: DataFrame) -> int:
         commit = self.last_commit()
         load_id = commit.load_id + 1
-        self._write(star.location.withColumn("batch_id", F.lit(None).cast("bigint")), "dim_location", load_id)
-        self._write(star.source.withColumn("batch_id", F.lit(None).cast("bigint")), "dim_datasource", load_id)
-        self._write(star.fact.withColumn("batch_id", F.lit(None).cast("bigint")), "fact_trips", load_id)
-        for table in ("load_log", "invalid_lines"):
-            self._write(self.spark.createDataFrame([], TABLES[table]), table, load_id)
-        self._commit(
-            load_id,
-            "rewrite",
-            {
-                "last_location_id": commit.last_location_id,
-                "last_source_id": commit.last_source_id,
-                "last_fact_id": commit.last_fact_id,
-            },
-        )
+        self._write(location, "dim_location", load_id)
+        self._write(source, "dim_datasource", load_id)
+        self._write(fact, "fact_trips", load_id)
+        self._write(log, "load_log", load_id)
+        self._write(self.spark.createDataFrame([], INVALID_LINES), "invalid_lines", load_id)
+        self._commit(load_id, "rewrite", vars(commit))
         return load_id
 
+    def undo(self, batch_id: int) -> DataFrame:
+        """Take back one loaded batch; return the removed rows as ``table_name, id``.
+
+        Its facts go, and the members that it added and no other fact names. The batch then
+        counts as never delivered, and removed ids are not issued again. A batch that is not
+        loaded changes nothing.
+        """
+        commit = self.last_commit()
+        of_batch = F.coalesce(F.col("batch_id") == batch_id, F.lit(False))
+        latest = self.load_log(commit).where(of_batch & (F.col("status") != "skipped"))
+        if latest.agg(F.max_by("status", "load_id")).first()[0] != "loaded":
+            return self.spark.createDataFrame([], "table_name string, id bigint")
+
+        def table(name: str, base: DataFrame | None) -> DataFrame:
+            columns = [f.name for f in TABLES[name].fields]
+            return self._table(name, base and base.withColumn("batch_id", F.lit(None).cast("bigint")), columns, commit)
+
+        b = self.base
+        location = table("dim_location", b.location if b else None)
+        source = table("dim_datasource", b.source if b else None)
+        fact = table("fact_trips", b.fact if b else None)
+        left = fact.where(~of_batch)
+
+        def unused(members: DataFrame, keys: list[str]) -> DataFrame:
+            added = members.where(of_batch).select("id")
+            named = left.select(F.explode(F.array(*keys)).alias("id")).join(added, "id", "left_semi")
+            return added.join(named.distinct(), "id", "left_anti")
+
+        removed = {
+            "fact_trips": fact.where(of_batch).select("id"),
+            "dim_location": unused(location, ["location_orig_id", "location_dest_id"]),
+            "dim_datasource": unused(source, ["datasource_id"]),
+        }
+        path = self.side_path("removed_rows", commit.load_id + 1)
+        rows = None
+        for name, ids in removed.items():
+            named = ids.select(F.lit(name).alias("table_name"), "id")
+            rows = named if rows is None else rows.unionAll(named)
+        rows.write.mode("overwrite").parquet(path)
+        gone = self.spark.read.schema("table_name string, id bigint").parquet(path)
+
+        def kept(name: str, members: DataFrame) -> DataFrame:
+            return members.join(gone.where(F.col("table_name") == name).select("id"), "id", "left_anti")
+
+        log = self.spark.createDataFrame([(batch_id, "undone")], "batch_id bigint, status string")
+        log = log.select(*[F.col(f.name) if f.name in log.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in LOAD_LOG.fields])
+        self._rewrite(kept("dim_location", location), kept("dim_datasource", source), left, log)
+        return gone
+
+    # ---- calendar ----------------------------------------------------------------------
+    def calendar(self, commit: Commit | None = None) -> DataFrame:
+        """The calendar as last built with the days appended since; empty if none was built."""
+        commit = commit or self.last_commit()
+        built = self._read("commits", 0, commit.load_id).where(F.col("kind") == CALENDAR)
+        first = built.agg(F.max("load_id")).first()[0]
+        return self._read("dim_time", commit.load_id + 1 if first is None else first, commit.load_id).drop("load_id")
+
+    def build_calendar(self) -> DataFrame:
+        """Replace the calendar by one over the default span and the dates of all trips; return it."""
+        commit = self.last_commit()
+        rows = C.build_dim_time(C.calendar_span(self.star(commit).fact))
+        return self._write_calendar(rows, CALENDAR, commit)
+
+    def extend_calendar(self) -> DataFrame:
+        """Append the days that the calendar lacks to cover all trips without a gap; return it whole."""
+        commit = self.last_commit()
+        rows = C.missing_rows(self.calendar(commit), self.star(commit).fact)
+        return self._write_calendar(rows, "calendar days", commit)
+
+    def _write_calendar(self, rows: DataFrame, kind: str, commit: Commit) -> DataFrame:
+        self._write(rows, "dim_time", commit.load_id + 1)
+        self._commit(commit.load_id + 1, kind, vars(commit))
+        return self.calendar()
+
 
 def last_ids(star: Star) -> dict:
     """Largest stored id per table (0 when empty), computed in one job."""
