@@ -24,8 +24,8 @@ from tripstar.llm.components import connected_components
 TOKENS = 128
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HASHES = np.random.default_rng(2024).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-ROWS = "node bigint, leads boolean, set_key bigint, component bigint, sketch binary"
-CARRIED = ("set_key", "component", "sketch")
+ROWS = "node bigint, leads boolean, set_key bigint, sketch binary"
+CARRIED = ("set_key", "sketch")
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -139,8 +139,8 @@ def _compare(frame: DataFrame, percent: int, best: bool) -> DataFrame:
     return together.mapInArrow(run, "a bigint, b bigint")
 
 
-def _candidates(sets: DataFrame, percent: int, trees: int, small: int, depth: int, best: bool) -> DataFrame:
-    """Pairs of similar sets of different components, from all trees.
+def _nodes_to_compare(sets: DataFrame, percent: int, trees: int, small: int, depth: int) -> DataFrame:
+    """The members of all nodes, of all trees, that are small enough to compare member by member.
 
     At most ``depth`` tokens are chosen on a path.
     """
@@ -151,7 +151,7 @@ def _candidates(sets: DataFrame, percent: int, trees: int, small: int, depth: in
     frame, done = _split(roots, percent, levels=2), []
     for level in range(2, depth + 1):
         large = stored(frame.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > small), "large-nodes")
-        done.append(_compare(frame.join(large, "node", "left_anti"), percent, best))
+        done.append(frame.join(large, "node", "left_anti"))
         if large.isEmpty():
             break
         frame = stored(frame.join(large.select("node"), "node", "left_semi"), "large-node-sets")
@@ -167,11 +167,11 @@ def _candidates(sets: DataFrame, percent: int, trees: int, small: int, depth: in
             )
             leads = first.select("node", "lead", F.explode(F.sequence(F.lit(0).cast("bigint"), portions - 1)).alias("portion"))
             leads = leads.select(F.xxhash64("node", "portion").alias("node"), F.lit(True).alias("leads"), "lead.*")
-            done.append(_compare(members.unionAll(leads), percent, best))
+            done.append(members.unionAll(leads))
     out = done[0]
     for more in done[1:]:
         out = out.unionAll(more)
-    return stored(out.where("a <> b").distinct(), "similar-pairs")
+    return stored(out, "nodes-to-compare")
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -227,8 +227,10 @@ def near_duplicates(
             F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("holder"), F.min("sketch").alias("sketch")
         ), "distinct-sets",
     )
-    def confirmed(sets: DataFrame, best: bool) -> DataFrame:
-        pairs = _candidates(sets, percent, trees, small, depth, best)
+    nodes = _nodes_to_compare(sets, percent, trees, small, depth)
+
+    def confirmed(members: DataFrame, best: bool) -> DataFrame:
+        pairs = stored(_compare(members, percent, best).where("a <> b").distinct(), "similar-pairs")
         wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "set_key", "left_semi")
         holders = wanted.select("set_key", F.col("holder.doc_id").alias("_id"), F.col("holder.text_key").alias("text_key"))
         texts = docs.join(
@@ -238,12 +240,12 @@ def near_duplicates(
 
     # The most similar sets first. After that only pairs between components can add anything,
     # so that a large group never gives all its pairs.
-    links = confirmed(sets.withColumn("component", F.col("set_key")), best=True)
-    groups = connected_components(links)
-    apart = sets.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+    links = confirmed(nodes.withColumn("component", F.col("set_key")), best=True)
+    groups = stored(connected_components(links), "components")
+    apart = nodes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key")
     )
-    more = confirmed(stored(apart, "components"), best=False)
+    more = confirmed(apart, best=False)
     if not more.isEmpty():
         groups = connected_components(links.unionAll(more))
     groups = groups.withColumnRenamed("node", "set_key")
