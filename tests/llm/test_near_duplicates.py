@@ -49,6 +49,21 @@ def test_groups_match_those_of_a_full_comparison(documents, words, percent):
     assert sum(f != e for f, e in zip(found, expected, strict=True)) <= 0.005 * len(rows)
 
 
+def test_copies_that_are_only_similar_to_their_original_form_one_group(documents):
+    rng = random.Random(7)
+    original = [f"w{n}" for n in range(500)]
+    rows = [(5000, " ".join(original))]
+    for n in range(3000):
+        own = list(original)
+        for at in range(8):
+            own[rng.randrange(56) + 62 * at] = f"x{rng.randrange(10**9)}"
+        rows.append((n, " ".join(own)))
+    out = near_duplicates(documents(rows)).collect()
+    assert len(out) == 3001
+    # A link near the threshold may be missed.
+    assert sum(r.kept for r in out) <= 0.005 * len(rows)
+
+
 def test_rows_without_an_id_and_empty_tables(documents):
     out = near_duplicates(documents([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (None, None)]))
     assert sorted(map(tuple, out.collect()), key=str) == [(3, 2, 3, True), (3, 2, 3, True), (None, 0, None, True), (None, 2, 3, False)]

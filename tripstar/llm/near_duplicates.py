@@ -5,6 +5,10 @@ the sets: every node picks tokens of the sets' sketches, and sets with the same
 together. Nodes that have become small are compared member by member. A pair as similar as
 the threshold survives a level with even odds of being found or split, so a few independent
 trees find it almost surely. What looks similar is confirmed on the full sets.
+
+Nodes that stay large hold many copies of one text. Their members are compared with the most
+central ones, which links most of them; then those left outside the node's largest component
+are compared with all members. Where too many are left for that, the node splits further.
 """
 
 from __future__ import annotations
@@ -91,16 +95,25 @@ def _split(frame: DataFrame, percent: int, levels: int = 1) -> DataFrame:
     return frame.select("node", "leads", *CARRIED).mapInArrow(run, ROWS)
 
 
-def _pairs_in(data: np.ndarray, components: np.ndarray, percent: int, best: bool) -> Iterator[tuple[int, int]]:
+def _pairs_in(data: np.ndarray, components: np.ndarray, percent: int, best: bool, leads: int) -> Iterator[tuple[int, int]]:
     """Pairs of members of one node that look similar and are in different components.
 
-    With ``best``, each member is only paired with the most similar one before it.
+    With ``best``, each member is only paired with the most similar one before it, among the
+    first ``leads`` members and among the others.
     """
-    alike = (data[:, None, :] == data[None, :, :]).mean(axis=2)
+    if len(data) <= 64:
+        alike = (data[:, None, :] == data[None, :, :]).mean(axis=2)
+    else:
+        same = np.zeros((len(data), len(data)), np.uint8)
+        for values in np.ascontiguousarray(data.T):
+            same += values[:, None] == values[None, :]
+        alike = same / TOKENS
     alike[components[:, None] == components[None, :]] = 0.0
     alike = np.tril(alike, -1)
     if best:
-        alike[np.arange(alike.shape[1])[None, :] != alike.argmax(axis=1)[:, None]] = 0.0
+        for part in (alike[:, :leads], alike[:, leads:]):
+            if part.size:
+                part[np.arange(part.shape[1])[None, :] != part.argmax(axis=1)[:, None]] = 0.0
     # Three and a half standard errors of the estimate below the threshold.
     share = percent / 100
     yield from np.argwhere(alike >= share - 3.5 * np.sqrt(share * (1 - share) / TOKENS)).tolist()
@@ -126,11 +139,11 @@ def _compare(frame: DataFrame, percent: int, best: bool) -> DataFrame:
         starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]]) if nodes.size else np.zeros(0, int)
         sizes = np.diff(np.r_[starts, nodes.size])
         keys, components = table.column("set_key").to_numpy(), table.column("component").to_numpy()
-        sketches, found = table.column("sketch"), set()
+        leads, sketches, found = table.column("leads").to_numpy(), table.column("sketch"), set()
         for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True):
             data = np.frombuffer(b"".join(sketches.slice(start, size).to_pylist()), np.uint8).reshape(-1, TOKENS)
             own = keys[start : start + size].tolist()
-            for n, m in _pairs_in(data, components[start : start + size], percent, best):
+            for n, m in _pairs_in(data, components[start : start + size], percent, best, int(leads[start : start + size].sum())):
                 found.add((min(own[n], own[m]), max(own[n], own[m])))
         a, b = list(zip(*found, strict=True)) or [(), ()]
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -139,39 +152,79 @@ def _compare(frame: DataFrame, percent: int, best: bool) -> DataFrame:
     return together.mapInArrow(run, "a bigint, b bigint")
 
 
-def _nodes_to_compare(sets: DataFrame, percent: int, trees: int, small: int, depth: int) -> DataFrame:
-    """The members of all nodes, of all trees, that are small enough to compare member by member.
+def _sift(frame: DataFrame, percent: int, small: int, levels: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members of nodes small enough to compare member by member, and those of the others.
 
-    At most ``depth`` tokens are chosen on a path.
+    Large nodes split by up to ``levels`` further tokens.
     """
-    roots = sets.select(
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(trees).cast("bigint"))).alias("node"),
-        F.lit(False).alias("leads"), *CARRIED,
-    )
-    frame, done = _split(roots, percent, levels=2), []
-    for level in range(2, depth + 1):
+    done = None
+    for level in range(levels + 1):
         large = stored(frame.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > small), "large-nodes")
-        done.append(frame.join(large, "node", "left_anti"))
+        ready = frame.join(large, "node", "left_anti")
+        done = ready if done is None else done.unionAll(ready)
         if large.isEmpty():
-            break
+            return stored(done, "nodes-to-compare"), None
         frame = stored(frame.join(large.select("node"), "node", "left_semi"), "large-node-sets")
-        if level < depth:
+        if level < levels:
             frame = _split(frame, percent)
-        else:
-            # So many shared tokens mark one tight cluster. It is compared in portions, each
-            # together with the same leading member.
-            first = frame.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*CARRIED)).alias("lead"))
-            portions = F.ceil(F.col("n") / small).cast("bigint")
-            members = frame.join(first.select("node", portions.alias("portions")), "node").select(
-                F.xxhash64("node", F.pmod(F.xxhash64("set_key", "node"), "portions")).alias("node"), "leads", *CARRIED
-            )
-            leads = first.select("node", "lead", F.explode(F.sequence(F.lit(0).cast("bigint"), portions - 1)).alias("portion"))
-            leads = leads.select(F.xxhash64("node", "portion").alias("node"), F.lit(True).alias("leads"), "lead.*")
-            done.append(members.unionAll(leads))
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionAll(more)
-    return stored(out, "nodes-to-compare")
+    return stored(done, "nodes-to-compare"), frame
+
+
+def _typical(sketches: pd.Series) -> pd.Series:
+    """The most frequent value of each token over a list of sketches."""
+
+    def of(own) -> bytes:
+        data = np.frombuffer(b"".join(own), np.uint8).reshape(-1, TOKENS)
+        return data[(data[:, None] == data[None]).sum(axis=0).argmax(axis=0), np.arange(TOKENS)].tobytes()
+
+    return sketches.map(of)
+
+
+def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
+    """How many tokens two sketches share."""
+    if a.empty:
+        return pd.Series([], dtype="int32")
+    first, second = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, TOKENS) for x in (a, b))
+    return pd.Series((first == second).sum(axis=1).astype(np.int32))
+
+
+def _central(members: DataFrame) -> DataFrame:
+    """A few members of each node that are most like its members ``outside`` the largest component."""
+
+    def dealt(parts: int):
+        return F.pmod(F.xxhash64("set_key", "node"), F.lit(parts)).alias("part")
+
+    some = members.where("outside").groupBy("node", dealt(32)).agg(F.min(F.struct("set_key", "sketch")).alias("one"))
+    typical = stored(some.groupBy("node").agg(F.collect_list("one.sketch").alias("all")).select(
+        "node", F.pandas_udf(_typical, "binary")("all").alias("typical")
+    ), "typical-sketches")
+    scored = members.join(typical, "node").withColumn("score", F.pandas_udf(_agreement, "int")("sketch", "typical"))
+    best = scored.groupBy("node", dealt(16)).agg(F.max(F.struct("score", "set_key", "sketch", "component")).alias("one"))
+    return best.select("node", "one.set_key", "one.sketch", "one.component")
+
+
+def _large_nodes(frame: DataFrame, wide: int) -> tuple[DataFrame, DataFrame]:
+    """Portions of large nodes to compare, and the members of nodes that this does not finish.
+
+    Every portion gets the same leading members. These are all that are outside the node's
+    largest component if they are ``wide`` at most, which leaves no pair out, and else the
+    central ones. A node within one component has nothing to add.
+    """
+    sizes = frame.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.groupBy("node").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
+    sizes = stored(sizes.where("n > main.n").select(
+        "node", F.ceil(F.col("n") / wide).cast("bigint").alias("portions"), F.col("main.component").alias("main"),
+        (F.col("n") - F.col("main.n") <= wide).alias("last"),
+    ), "large-node-sizes")
+    members = stored(frame.join(sizes, "node").withColumn("outside", F.col("component") != F.col("main")), "large-node-members")
+    rest = members.where("not last")
+    carried = [*CARRIED, "component"]
+    leads = members.where("last and outside").select("node", *carried).unionAll(_central(rest).select("node", *carried))
+    leads = leads.join(sizes, "node").withColumn("portion", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("portions") - 1)))
+    followers = members.where("not (last and outside)").withColumn("portion", F.pmod(F.xxhash64("set_key", "node"), "portions"))
+    portions = [x.select(F.xxhash64("node", "portion").alias("node"), F.lit(first).alias("leads"), *carried)
+                for x, first in ((leads, True), (followers, False))]
+    return stored(portions[0].unionAll(portions[1]), "node-portions"), rest.select("node", "leads", *CARRIED)
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -227,7 +280,11 @@ def near_duplicates(
             F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("holder"), F.min("sketch").alias("sketch")
         ), "distinct-sets",
     )
-    nodes = _nodes_to_compare(sets, percent, trees, small, depth)
+    roots = sets.select(
+        F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(trees).cast("bigint"))).alias("node"),
+        F.lit(False).alias("leads"), *CARRIED,
+    )
+    nodes, large = _sift(_split(roots, percent, levels=2), percent, small, depth - 2)
 
     def confirmed(members: DataFrame, best: bool) -> DataFrame:
         pairs = stored(_compare(members, percent, best).where("a <> b").distinct(), "similar-pairs")
@@ -238,16 +295,30 @@ def near_duplicates(
         ).select("set_key", "text")
         return stored(_confirm(pairs, stored(texts, "similar-texts"), words, percent), "links")
 
+    def labelled(members: DataFrame) -> DataFrame:
+        if groups is None:
+            return members.withColumn("component", F.col("set_key"))
+        named = members.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+        return named.select(*members.columns, F.coalesce("component", "set_key").alias("component"))
+
     # The most similar sets first. After that only pairs between components can add anything,
     # so that a large group never gives all its pairs.
-    links = confirmed(nodes.withColumn("component", F.col("set_key")), best=True)
-    groups = stored(connected_components(links), "components")
-    apart = nodes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key")
-    )
-    more = confirmed(apart, best=False)
-    if not more.isEmpty():
-        groups = connected_components(links.unionAll(more))
+    links, groups = None, None
+    while True:
+        members, rest = labelled(nodes), None
+        if large is not None:
+            portions, rest = _large_nodes(labelled(large), 8 * small)
+            members = members.unionAll(portions.select(members.columns))
+        first = links is None
+        found = confirmed(members, best=first)
+        if first or not found.isEmpty():
+            links = found if first else links.unionAll(found)
+            groups = stored(connected_components(links), "components")
+        if first:
+            continue
+        if rest is None or rest.isEmpty():
+            break
+        nodes, large = _sift(_split(rest, percent), percent, small, 1)
     groups = groups.withColumnRenamed("node", "set_key")
     named = sets.select("set_key", "doc_id").join(groups, "set_key", "left")
     component = F.coalesce("component", "set_key")
