@@ -54,6 +54,21 @@ def test_disguises_are_mapped_back_to_the_source():
     assert found("he was at home and the dot was there; one two three") == []
 
 
+def test_disguised_dots_and_spelled_digits_of_any_length():
+    # Invented addresses and numbers, disguised for the test.
+    for ip in (
+        "192[.]168[.]1[.]7", "10 dot 0 dot 0 dot 7", "one nine two dot one six eight dot one dot seven",
+        "1 nine 2.168 (dot) one.7", "10.0.0 dot 7",
+    ):
+        assert found(f"the host {ip} answers") == [(1, ip)]
+    assert found("this one 192[.]168[.]1[.]7") == [(1, "192[.]168[.]1[.]7")]
+    assert found("call +49 one seven one 234 five six") == [(3, "+49 one seven one 234 five six")]
+    assert found("pay 4111 one one one one 1111 1111 now") == [(2, "4111 one one one one 1111 1111")]
+    assert found("ask jo dot doe at mail dot org") == [(0, "jo dot doe at mail dot org")]
+    assert found("ask jo[.]m[.]doe [at] mail[.]org") == [(0, "jo[.]m[.]doe [at] mail[.]org")]
+    assert found("12, 13, one dot two, 14 dot 15") == []
+
+
 def test_every_document_is_answered(documents):
     rows = [(1, None), (2, ""), (3, "a@b.c, 1.2.3.4"), (3, "a@b.c, 1.2.3.4"), (None, "a at b dot c"), (5, "a" * 300_000)]
     out = {(r.doc_id, tuple(map(tuple, r.plain)), tuple(map(tuple, r.disguised))) for r in find_personal_data(documents(rows)).collect()}

@@ -31,12 +31,16 @@ _LOOKALIKES = str.maketrans("аеіјорсухѕԁΑΒΕΖΗΙΚΜΝΟΡΤΥΧ
 _UNUSUAL = re.compile("[Ͱ-ԯ٠-٩۰-۹०-९​-‏⁠﻿！-～]")
 _SPELLED = {w: str(n) for n, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 _WORD = f"(?:{'|'.join(_SPELLED)})"
-_SPELLED_RUN = re.compile(rf"\b{_WORD}(?:[ ,-]+{_WORD}){{6,}}\b", re.IGNORECASE)
+_SPELLED_DIGIT = re.compile(rf"\b{_WORD}\b", re.IGNORECASE)
+_NUMBER = re.compile(rf"{_WORD}|[0-9]+", re.IGNORECASE)
+_NUMBERS = re.compile(rf"(?<![A-Za-z0-9_])(?:{_NUMBER.pattern})(?:[ ,-]+(?:{_NUMBER.pattern}))*(?![A-Za-z0-9_])", re.IGNORECASE)
 _AT_DOT = re.compile(
     r"(?<=[A-Za-z0-9])(\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+|@)"
     r"([A-Za-z0-9-]+(?:(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+|\.)[A-Za-z0-9-]+)+)", re.IGNORECASE,
 )
 _DOT = re.compile(r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+", re.IGNORECASE)
+_DIGIT_DOT = re.compile(rf"(?<=[0-9])(?:{_DOT.pattern})(?=[0-9])", re.IGNORECASE)
+_DOTTED = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?:(?:{_DOT.pattern})[A-Za-z0-9._%+-]+)+", re.IGNORECASE)
 
 
 def luhn(digits: str) -> bool:
@@ -115,8 +119,30 @@ def _plain_character(m: re.Match) -> list[tuple[str, int, int]]:
 
 
 def _digits(m: re.Match) -> list[tuple[str, int, int]]:
-    words = re.finditer(_WORD, m[0], re.IGNORECASE)
-    return [(_SPELLED[w[0].lower()], m.start() + w.start(), m.start() + w.end()) for w in words]
+    """Digits for spelled ones. Single digits in a row are one number; longer numbers stay apart."""
+    parts, last = [], None
+    for n in _NUMBER.finditer(m.string, m.start(), m.end()):
+        digit = _SPELLED.get(n[0].lower())
+        if last:
+            before, spelled = last
+            if not digit and not spelled:
+                parts.append((None, before.end(), n.start()))
+            elif not (digit or len(n[0]) == 1) or not (spelled or len(before[0]) == 1):
+                parts.append((" ", before.end(), n.start()))
+        parts.append((digit, *n.span()))
+        last = n, digit
+    return parts
+
+
+def _dots(m: re.Match) -> list[tuple[str, int, int]]:
+    """Dots for disguised ones in what stands before an @."""
+    if not m.string.startswith("@", m.end()):
+        return [(None, *m.span())]
+    parts, done = [], m.start()
+    for dot in _DOT.finditer(m.string, m.start(), m.end()):
+        parts += [(None, done, dot.start()), (".", *dot.span())]
+        done = dot.end()
+    return [*parts, (None, done, m.end())]
 
 
 def _address(m: re.Match) -> list[tuple[str, int, int]]:
@@ -133,8 +159,12 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
     """Identifiers that only show once disguises are undone, apart from those in ``plain``."""
     traced = Traced(text)
     changed = not text.isascii() and traced.rewrite(_UNUSUAL, _plain_character)
-    changed |= traced.rewrite(_SPELLED_RUN, _digits)
-    changed |= traced.rewrite(_AT_DOT, _address)
+    if _SPELLED_DIGIT.search(traced.text):
+        changed |= traced.rewrite(_NUMBERS, _digits)
+    changed |= traced.rewrite(_DIGIT_DOT, lambda m: [(".", *m.span())])
+    if traced.rewrite(_AT_DOT, _address):
+        changed = True
+        traced.rewrite(_DOTTED, _dots)
     if not changed:
         return []
     taken = {kind: [(s, e) for k, s, e in plain if k == kind] for kind in range(len(KINDS))}
