@@ -14,6 +14,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.llm.clustering import cluster_vectors, with_inertia
 from tripstar.llm.common import map_rows
 from tripstar.llm.decontamination import find_leaks
 from tripstar.llm.line_dedup import drop_repeated_lines
@@ -97,6 +98,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_matches(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5, scale=256)
 
 
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of the vectors of 64 components, after three rounds, with their inertia."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return with_inertia(cluster_vectors(vectors, k=16, rounds=3, dims=64, scale=64))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 4096 tokens."""
     return pack_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
