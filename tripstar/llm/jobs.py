@@ -26,6 +26,7 @@ from tripstar.llm.sharding import shard_documents
 from tripstar.llm.token_files import read_token_files, write_token_files
 from tripstar.llm.toxicity import score_toxicity, train
 from tripstar.llm.vector_search import top_matches
+from tripstar.llm.warc import read_warc, write_warc
 from tripstar.session import new_scratch_dir
 
 
@@ -104,6 +105,15 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return with_inertia(cluster_vectors(vectors, k=16, rounds=3, dims=64, scale=64))
 
 
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as compressed web archives and describe the records that read back from them."""
+    path = new_scratch_dir(spark, "archives")
+    write_warc(_table(spark, folder, "pages"), path, least_bytes=100)
+    return read_warc(spark, path, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 4096 tokens."""
     return pack_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
