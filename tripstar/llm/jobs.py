@@ -21,6 +21,7 @@ from tripstar.llm.line_dedup import drop_repeated_lines
 from tripstar.llm.near_duplicates import near_duplicates
 from tripstar.llm.packing import pack_documents
 from tripstar.llm.personal_data import KINDS, find_personal_data
+from tripstar.llm.phrases import collocations
 from tripstar.llm.repeated_passages import cut_repeats
 from tripstar.llm.sharding import shard_documents
 from tripstar.llm.token_files import read_token_files, write_token_files
@@ -114,6 +115,11 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most beyond chance."""
+    return collocations(_table(spark, folder, "documents"), least=100, longest=5, covered=100, best=2000)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 4096 tokens."""
     return pack_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
