@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripstar.llm.phrases import collocations, count_chunks, cut_piece, pieces
@@ -73,8 +74,8 @@ def test_chunks_share_words_but_no_phrase():
     chunks = Counter(c for _, t in rows for p in pieces(t.encode()) for c in cut_piece(p, 4, 3) if c)
     assert any(c.endswith(b" ") for c in chunks)
     found = {}
-    for _, phrases, times in count_chunks("en", list(chunks), np.array(list(chunks.values())), 4, 1, 5, None):
-        found.update(zip(phrases, times.tolist(), strict=True))
+    for _, phrases, times in count_chunks("en", pa.array(chunks), np.array(list(chunks.values())), 4, 1, 5, None):
+        found.update(zip(phrases.to_pylist(), times.tolist(), strict=True))
     assert found == {" ".join(p).encode(): n for p, n in counted_plainly(rows)[0]["en"].items()}
 
 

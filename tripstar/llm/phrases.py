@@ -12,12 +12,12 @@ tasks which parts those are: a rare part that slips through costs time but chang
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -34,15 +34,16 @@ _WORDS = 2_000_000  # words a task counts at once
 _PLAIN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + b".,;:!?\x0b\x0c\r" + b"\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" "
 )
-_BLANKS, _EDGES = re.compile(rb" {2,}"), re.compile(rb" ?\n[ \n]*")
 
 
 # ---- parsing ------------------------------------------------------------------------------
 
 def pieces(text: bytes) -> list[bytes]:
-    """The parts between punctuation marks and line ends, each as words parted by single blanks."""
-    plain = _BLANKS.sub(b" ", text.translate(_PLAIN))
-    return _EDGES.sub(b"\n", plain).strip(b" \n").split(b"\n")
+    """The parts between punctuation marks and line ends, each as words parted by single blanks; some are empty."""
+    plain = text.translate(_PLAIN)
+    while b"  " in plain:
+        plain = plain.replace(b"  ", b" ")
+    return plain.replace(b" \n", b"\n").replace(b"\n ", b"\n").strip(b" ").split(b"\n")
 
 
 def cut_piece(piece: bytes, overlap: int, every: int) -> list[bytes]:
@@ -57,7 +58,10 @@ def cut_piece(piece: bytes, overlap: int, every: int) -> list[bytes]:
 
 
 def parse(docs: DataFrame, overlap: int, every: int) -> DataFrame:
-    """The distinct chunks of all texts (lang, text), and how often each occurs in its language."""
+    """The distinct chunks of all texts (lang, text), and how often each occurs in its language.
+
+    A piece of up to ``every`` words is one chunk.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Counter] = defaultdict(Counter)
@@ -72,9 +76,9 @@ def parse(docs: DataFrame, overlap: int, every: int) -> DataFrame:
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
                 found = pieces(text.as_py())
-                held[lang].update(p for p in found if p.count(b" ") < overlap)
+                held[lang].update(p for p in found if p.count(b" ") < every)
                 for piece in found:
-                    if piece.count(b" ") >= overlap:
+                    if piece.count(b" ") >= every:
                         held[lang].update(cut_piece(piece, overlap, every))
                 if sum(map(len, held.values())) > _HELD:
                     yield from hand_on()
@@ -99,20 +103,12 @@ class FrequentParts:
             at = (row.bucket - 1) * part.size
             self.bitmap[at : at + part.size] = part[: self.bitmap.size - at]
 
-    def __call__(self, lang: str, phrases: Iterator[bytes], n: int) -> np.ndarray:
+    def __call__(self, lang: str, phrases: pa.Array) -> np.ndarray:
         start = zlib.crc32(lang.encode() + b"\n")
-        place = np.fromiter((zlib.crc32(p, start) for p in phrases), np.int64, n) % self.bits
+        place = np.fromiter((zlib.crc32(p, start) for p in phrases.to_pylist()), np.int64, len(phrases)) % self.bits
         return (self.bitmap[place >> 3] >> (place & 7) & 1).astype(bool)
 
 
-class _Numbers(dict):
-    """Numbers words in order of appearance."""
-
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self)
-        return number
-
-
 def _later(at: np.ndarray, n: int) -> np.ndarray:
     return np.concatenate([at[n:], np.full(min(n, at.size), -1)])
 
@@ -120,44 +116,47 @@ def _later(at: np.ndarray, n: int) -> np.ndarray:
 def _pair(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct pairs by place (-1: none), and give a place of each."""
     at = np.flatnonzero((left >= 0) & (right >= 0))
-    _, first, numbers = np.unique(left[at] * (right.max(initial=0) + 1) + right[at], return_index=True, return_inverse=True)
-    out = np.full(left.size, -1)
-    out[at] = numbers
-    return out, at[first]
+    numbers, distinct = pd.factorize(left[at] * (right.max(initial=0) + 1) + right[at])
+    out, place = np.full(left.size, -1), np.zeros(distinct.size, np.int64)
+    out[at], place[numbers] = numbers, at
+    return out, place
 
 
 def count_chunks(
-    lang: str, chunks: list[bytes], times: np.ndarray, overlap: int, shortest: int, longest: int, frequent: FrequentParts | None
-) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
+    lang: str, chunks: pa.Array, times: np.ndarray, overlap: int, shortest: int, longest: int, frequent: FrequentParts | None
+) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
     """``words, phrases, times`` for phrases of ``shortest`` to ``longest`` words, in chunks of one language.
 
     ``frequent`` knows the parts of ``shortest - 1`` words that may be frequent; phrases with any other
     part are left out.
     """
-    tokens = (b" \n ".join(chunks) + b" \n").split(b" ")
-    numbers = _Numbers({b"\n": 0, b"": 1})
-    ids = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-    weight = np.repeat(times, np.diff(np.flatnonzero(ids == 0), prepend=-1))
-    starts, words = ids > 1, np.where(ids > 1, ids, -1)
+    # A line feed closes each chunk; an empty word before it says that the chunk goes on.
+    words = pc.split_pattern(pc.binary_join_element_wise(chunks, b"\n", b" "), b" ").flatten().dictionary_encode()
+    ids, kinds = words.indices.to_numpy().astype(np.int64), words.dictionary
+    ends, goes_on = (np.flatnonzero(ids == pc.index(kinds, mark).as_py()) for mark in (b"\n", b""))
+    weight = np.repeat(times, np.diff(ends, prepend=-1))
+    starts, part = np.ones(ids.size, bool), ids.copy()
+    part[ends] = part[goes_on] = -1
     for back in range(1, overlap + 1):
-        starts[np.flatnonzero(ids == 1) - back] = False  # these belong to the next chunk
+        starts[goes_on - back] = False  # these belong to the next chunk
 
-    def text(first: np.ndarray, n: int) -> Iterator[bytes]:
-        return (b" ".join(tokens[i : i + n]) for i in first.tolist())
+    def text(first: np.ndarray, n: int) -> pa.Array:
+        return pc.binary_join_element_wise(*[kinds.take(pa.array(ids[first + i])) for i in range(n)], b" ")
 
-    def summed(phrase: np.ndarray, first: np.ndarray, n: int) -> tuple[int, list[bytes], np.ndarray]:
+    def summed(phrase: np.ndarray, first: np.ndarray, n: int) -> tuple[int, pa.Array, np.ndarray]:
         at = np.flatnonzero(starts & (phrase >= 0))
         total = np.bincount(phrase[at], weight[at], first.size).astype(np.int64)
-        return n, list(text(first[total > 0], n)), total[total > 0]
+        return n, text(first[total > 0], n), total[total > 0]
 
-    part, first = _pair(words, np.zeros_like(words))
+    first = np.zeros(len(kinds), np.int64)
+    first[ids] = np.arange(ids.size)
     if shortest == 1:
         yield summed(part, first, 1)
-    size = max(shortest - 1, 1)
+    size, single = max(shortest - 1, 1), part
     for n in range(1, size):
-        part, first = _pair(part, _later(words, n))
+        part, first = _pair(part, _later(single, n))
     if frequent is not None:
-        part[~np.append(frequent(lang, text(first, size), first.size), True)[part]] = -1
+        part[~np.append(frequent(lang, text(first, size)), True)[part]] = -1
     phrase = part
     for n in range(size + 1, longest + 1):
         phrase, first = _pair(phrase, _later(part, n - size))
@@ -176,11 +175,10 @@ def count_phrases(
             table = pa.Table.from_batches(held)
             for lang in table.column("lang").unique().to_pylist():
                 own = table.filter(pc.equal(table.column("lang"), lang))
-                chunks, times = own.column("chunk").to_pylist(), own.column("times").to_numpy()
+                chunks, times = own.column("chunk").combine_chunks(), own.column("times").to_numpy()
                 for words, phrases, found in count_chunks(lang, chunks, times, overlap, shortest, longest, frequent):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()),
-                         pa.array([words] * len(phrases), pa.int32()), pa.array(found, pa.int64())],
+                        [pa.repeat(lang, len(phrases)), phrases, pa.repeat(pa.scalar(words, pa.int32()), len(phrases)), pa.array(found)],
                         names=["lang", "phrase", "words", "times"],
                     )
 
