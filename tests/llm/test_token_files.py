@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tripstar.llm.token_files import decode_ids, encode_ids, read_token_files, write_token_files
+from tripstar.llm.token_files import Frequencies, Mixture, decode_ids, encode_ids, read_token_files, write_token_files
 from tripstar.llm.tokens import worker_encoder
 from tripstar.session import new_scratch_dir
 
@@ -29,6 +29,32 @@ def test_a_damaged_block_is_noticed():
         decode_ids(6000, *(coded | {"words": bytes(words)}).values())
 
 
+@pytest.mark.parametrize("at", range(0, 1200, 100))
+def test_damage_anywhere_is_noticed(at):
+    coded = encode_ids((np.random.default_rng(at).geometric(0.02, 9000)).astype(np.uint32))
+    words = bytearray(coded["words"])
+    words[at : at + 4] = b"\xff\xff\xff\xff"
+    with pytest.raises(ValueError, match="damaged"):
+        decode_ids(9000, *(coded | {"words": bytes(words)}).values())
+
+
+def test_every_id_keeps_a_share_however_sure_both_predictions_are():
+    model = Mixture(3, Frequencies(np.arange(60_000), np.r_[1_200_000, np.ones(59_999, np.int64)]))
+    for odds in (0, 1 << 23, (1 << 24) - 32, 1 << 24):
+        model.hit[:] = odds
+        room_two, room_one = model.predict(3)
+        assert ((1 << 24) - room_two.astype(int) - room_one.astype(int) >= 1 << 18).all()
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_names_of_added_tokens_keep_their_ids(name):
+    encoder = worker_encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    for added in [t.content for t in library.get_added_tokens_decoder().values()]:
+        for text in (f"ab {added} cd", f"ab{added}{added} ", f"{added[:-1]} {added[-1]}"):
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("ab'sé \n\t\x1c!1  Σ,-", max_size=40))
 def test_word_by_word_ids_equal_those_of_the_whole_text(text):

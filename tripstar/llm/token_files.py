@@ -60,7 +60,10 @@ class Mixture:
         self.luck = np.zeros(blocks, np.int64)
 
     def predict(self, n: int):
-        """For the first ``n`` blocks: both predicted ranks and the room given to each."""
+        """For the first ``n`` blocks: both predicted ranks and the room given to each.
+
+        However sure they are, every other id keeps a share: at least ``1 << _SHARES`` are left over.
+        """
         last = self.last[:n]
         self.slot_one = (self.row[:n] << 12) + (last * 0x9E3B >> 4 & 4095)
         self.slot_two = (self.row[:n] << 13) + ((last * 0x9E3B + self.before[:n] * 0x85EB5) >> 5 & 8191)
@@ -69,7 +72,7 @@ class Mixture:
         self.state = (self.row[:n] << 3) + state
         self.odds_two, self.odds_one = self.hit[0][self.state], self.hit[1][self.state]
         room_two = (self.odds_two * 15 >> 4) + 1
-        room_one = ((1 << _TOTAL) - room_two) * (self.odds_one >> 4) * 15 >> _TOTAL
+        room_one = ((1 << _TOTAL) - (1 << _SHARES) - 1 - room_two) * self.odds_one >> _TOTAL
         return room_two.view(np.uint64), (room_one + 1).view(np.uint64)
 
     def learn(self, rank: np.ndarray) -> None:
@@ -179,7 +182,8 @@ def decode_ids(size: int, table: bytes, block_words: bytes, checksums: bytes, wo
         share = ((value - np.minimum(value, predicted) + _U(1) << _U(_SHARES)) - _U(1)) // others
         x = frequencies.rank_at[np.minimum(share, top)]
         two, one = value < room_two, value < predicted
-        x = np.where(two, model.two, np.where(one, model.one, x))
+        # Only a damaged stream leads to a rank that no id has, or beyond its own end.
+        x = np.minimum(np.where(two, model.two, np.where(one, model.one, x)), most)
         start = edges[x] * others >> _U(_SHARES)
         size_x = (edges[x + 1] * others >> _U(_SHARES)) - start
         start = np.where(two, _U(0), np.where(one, room_two, start + predicted))
@@ -188,14 +192,15 @@ def decode_ids(size: int, table: bytes, block_words: bytes, checksums: bytes, wo
         width[:n] = unit * size_x
         out, _ = _settle(low[:n], width[:n])
         at = np.flatnonzero(out)
-        code[at] = code[at] << _U(32) | stream[place[at]]
+        code[at] = code[at] << _U(32) | stream[np.minimum(place[at], stream.size - 1)]
         place[at] += 1
         columns[t, :n] = x
         model.learn(x)
     ids = frequencies.ids[columns.T.ravel()[:size]].astype("<u4")
-    for n, expected in enumerate(np.frombuffer(checksums, "<u4").tolist()):
-        if zlib.crc32(ids[n * BLOCK : (n + 1) * BLOCK].tobytes()) != expected:
-            raise ValueError(f"block {n} is damaged")
+    found = [zlib.crc32(ids[at : at + BLOCK].tobytes()) for at in range(0, size, BLOCK)]
+    damaged = np.flatnonzero(np.array(found, np.uint32) != np.frombuffer(checksums, "<u4"))
+    if damaged.size:
+        raise ValueError(f"damaged blocks of {BLOCK} ids: {damaged.tolist()}")
     return ids
 
 

@@ -25,15 +25,15 @@ _OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f]")
 class WordEncoder(dict):
     """Little-endian 32-bit ids of texts under the tokenizer file ``path``.
 
-    The memo holds at most ``max_words`` pieces and starts afresh beyond that. Special-token
-    strings inside a text count as ordinary text.
+    The memo holds at most ``max_words`` pieces and starts afresh beyond that. A text that holds the
+    name of an added token, such as ``<|endoftext|>``, is encoded whole, since such names may span words.
     """
 
     def __init__(self, path: str, max_words: int = 700_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
 
     def _encode(self, text: str) -> bytes:
@@ -56,7 +56,7 @@ class WordEncoder(dict):
         """Ids of ``text``, four bytes each; none for a missing or empty text."""
         if not text:
             return b""
-        if _OTHER_SPACE.search(text):
+        if _OTHER_SPACE.search(text) or any(name in text for name in self.added):
             return self._encode(text)
         return b"".join(map(self.__getitem__, _PIECE.findall(text)))
 
