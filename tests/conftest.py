@@ -15,11 +15,10 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", os.environ.get("TRIPSTAR_SCRATCH") or tempfile.mkdtemp(prefix="tripstar-tests-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tripstar-tests-"))
     yield session
     session.stop()
 

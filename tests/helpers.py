@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["trip_records", "trip_batches", "location_dim", "source_dim", "trip_fact"]
+TABLES = ["trip_records", "trip_batches", "location_dim", "source_dim", "trip_fact", "upload_files", "upload_lines"]
 
 
 def data_dir(sf: str) -> str:

@@ -31,18 +31,21 @@ from tripstar.operators.validation import invalid_reasons
 
 # Processing order of lines: batch arrival, batch id, line number.
 LINE_ORDER = ["arrived_at", "batch_id", "line_no"]
-
+# What a delivery may tell about its file: its name, its lines, and why it could not be read.
+FILE_FACTS = {"file_name": "string", "lines_read": "bigint", "fault": "string"}
 
 
 def delivery_plan(deliveries: DataFrame, processed: DataFrame) -> DataFrame:
     """Per delivery: whether it loads its batch (``first_of_batch``) and the batch's arrival.
 
     ``processed`` holds batch_ids handled by earlier loads; their deliveries are retries.
+    Deliveries may carry ``FILE_FACTS``.
     """
     per_batch = Window.partitionBy("batch_id").orderBy("received_at", "attempt")
-    d = deliveries.select("batch_id", "attempt", "received_at").withColumn(
-        "_nth", F.row_number().over(per_batch)
-    )
+    about = [
+        F.col(c) if c in deliveries.columns else F.lit(None).cast(kind).alias(c) for c, kind in FILE_FACTS.items()
+    ]
+    d = deliveries.select("batch_id", "attempt", "received_at", *about).withColumn("_nth", F.row_number().over(per_batch))
     seen = processed.select("batch_id").distinct().withColumn("_seen", F.lit(True))
     d = d.join(seen, "batch_id", "left")
     arrivals = d.where(F.col("_nth") == 1).select("batch_id", F.col("received_at").alias("arrived_at"))
@@ -103,15 +106,19 @@ def classify_deliveries(plan: DataFrame, checks: DataFrame, validate: bool = Tru
 
     With ``validate`` off every first delivery of a batch loads, invalid lines included
     (their unresolvable keys stay NULL); this serves the single steps of a load.
+    A delivery whose file has a fault, or that belongs to no batch, is rejected; ``fault`` tells why.
     """
-    d = plan.join(checks, "batch_id", "left").fillna(0, ["rows_read", "invalid_rows"])
-    rejected = (F.col("invalid_rows") > 0) if validate else F.lit(False)
+    d = plan.join(checks, "batch_id", "left").withColumn("rows_read", F.coalesce("rows_read", "lines_read", F.lit(0)))
+    d = d.fillna(0, ["invalid_rows"])
+    invalid = (F.col("invalid_rows") > 0) if validate else F.lit(False)
     status = (
-        F.when(~F.col("first_of_batch"), F.lit("skipped"))
-        .when(rejected, F.lit("rejected"))
+        F.when(F.col("batch_id").isNull(), F.lit("rejected"))
+        .when(~F.col("first_of_batch"), F.lit("skipped"))
+        .when(invalid | F.col("fault").isNotNull(), F.lit("rejected"))
         .otherwise(F.lit("loaded"))
     )
-    return d.withColumn("status", status)
+    d = d.withColumn("status", status)
+    return d.withColumn("fault", F.when(F.col("status") == "rejected", F.coalesce("fault", F.lit("invalid"))))
 
 
 def accepted_lines(staged: DataFrame, classified: DataFrame) -> DataFrame:
@@ -196,6 +203,8 @@ def delivery_reports(classified: DataFrame, sources: DataFrame, locations: DataF
         F.when(loaded & F.col("_names").isNotNull(), F.col("_names"))
         .otherwise(F.array().cast("array<string>"))
         .alias("new_source_names"),
+        "file_name",
+        "fault",
     )
 
 

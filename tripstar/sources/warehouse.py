@@ -42,6 +42,8 @@ LOAD_LOG = T.StructType([
     T.StructField("new_locations", T.LongType()),
     T.StructField("facts_added", T.LongType()),
     T.StructField("new_source_names", T.ArrayType(T.StringType())),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("fault", T.StringType()),  # why a delivery was rejected
 ])
 
 INVALID_LINES = T.StructType([
