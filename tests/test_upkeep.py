@@ -4,8 +4,15 @@ from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
 from tripstar.jobs.common import deliveries, lines, warehouse_over
-from tripstar.plans.integrity import star_integrity
+from tripstar.plans.integrity import cascade_delete, star_integrity
 from tripstar.plans.repair import repair_star
+from tripstar.session import new_scratch_dir
+from tripstar.sources.warehouse import Warehouse
+
+LINE = (
+    "batch_id bigint, line_no bigint, region string, origin_coord string, destination_coord string, datetime string,"
+    " datasource string"
+)
 
 
 def _rows(df):
@@ -59,3 +66,43 @@ def test_undone_batch_leaves_no_trace_and_can_be_loaded_again(spark):
     again = wh.load(lines(spark, folder, [batch.batch_id]), deliveries(spark, folder).where(F.col("batch_id") == batch.batch_id))
     assert again.facts.count() == batch.facts_added
     assert again.facts.agg(F.min("id")).first()[0] > last.last_fact_id
+
+
+def test_rewrites_keep_the_batch_and_line_of_every_row(spark):
+    folder = data_dir("sf0.001")
+    wh = warehouse_over(spark, folder, "origins-test")
+    load = wh.load(lines(spark, folder), deliveries(spark, folder))
+    batch = load.reports.where("status = 'loaded' and facts_added > 0").orderBy("received_at").first()
+    arrival = deliveries(spark, folder).where(F.col("batch_id") == batch.batch_id)
+    newest = load.locations.where(F.col("batch_id") != batch.batch_id).select("id").limit(1)
+    wh.rewrite(cascade_delete(wh.star(origins=True), newest))
+    repair_star(wh)
+    before = wh.star(origins=True)
+    wh.compact()
+    after = wh.star(origins=True)
+    for table in ("location", "source", "fact"):
+        assert _rows(getattr(after, table)) == _rows(getattr(before, table))
+    own = after.fact.where(F.col("batch_id") == batch.batch_id)
+    n, total = own.count(), after.fact.count()
+    assert n == own.select("line_no").distinct().count() > 0
+    assert wh.undo(batch.batch_id).where("table_name = 'fact_trips'").count() == n
+    assert wh.star().fact.count() == total - n
+    again = wh.load(lines(spark, folder, [batch.batch_id]), arrival)
+    assert again.facts.count() == batch.facts_added and wh.star().fact.count() == total - n + batch.facts_added
+
+
+def test_small_loads_are_merged_into_few_files(spark):
+    # Made-up trips, one per load.
+    wh = Warehouse(spark, new_scratch_dir(spark, "compact-test")).create()
+    for n in range(1, 5):
+        line = spark.createDataFrame([(n, 1, "Alpha", f"POINT ({n} 1)", "POINT (0 0)", None, "src")], LINE)
+        wh.load(line, spark.createDataFrame([(n, 1, n)], "batch_id bigint, attempt int, t bigint").selectExpr("*", "timestamp_seconds(t) received_at"))
+    assert len(wh.star().fact.inputFiles()) >= 4
+    before = _rows(wh.star(origins=True).fact)
+    wh.compact()
+    star = wh.star(origins=True)
+    assert [len(t.inputFiles()) for t in (star.location, star.source, star.fact)] == [1, 1, 1]
+    assert _rows(star.fact) == before and [r[5] for r in sorted(before)] == [1, 2, 3, 4]
+    # What a compaction left behind that died before its commit is not read.
+    star.fact.limit(1).write.parquet(f"{wh.root}/fact_trips/load_id={wh.last_commit().load_id + 1}")
+    assert wh.star().fact.count() == 4

@@ -100,6 +100,5 @@ def cascade_delete(spark: SparkSession, folder: str, location_ids=CASCADE_LOCATI
                    source_ids=CASCADE_SOURCE_IDS) -> DataFrame:
     """Remove members and the facts naming them in a writable copy of the star; return the facts left."""
     wh = warehouse_over(spark, folder, "cascade")
-    kept = I.cascade_delete(wh.star(), location_ids, source_ids)
-    wh.rewrite(kept)
+    wh.rewrite(I.cascade_delete(wh.star(origins=True), location_ids, source_ids))
     return wh.star().fact

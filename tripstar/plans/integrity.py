@@ -172,14 +172,21 @@ def star_integrity(star: Star) -> DataFrame:
 
 
 def cascade_delete(star: Star, location_ids=(), source_ids=()) -> Star:
-    """The star without the chosen members and every fact that names one of them."""
-    loc_ids, src_ids = [int(i) for i in location_ids], [int(i) for i in source_ids]
+    """The star without the chosen members and every fact that names one of them.
+
+    Ids come as a list, or as a table with an ``id`` column when there are many. Ids of no member still
+    remove the facts that name them.
+    """
+    def table(ids) -> DataFrame:
+        if isinstance(ids, DataFrame):
+            return ids.select("id").distinct()
+        return star.fact.sparkSession.createDataFrame([(int(i),) for i in ids], "id bigint")
+
+    locations, sources = table(location_ids), table(source_ids)
     fact = star.fact
-    if loc_ids:
-        named = F.col("location_orig_id").isin(loc_ids) | F.col("location_dest_id").isin(loc_ids)
-        fact = fact.where(~F.coalesce(named, F.lit(False)))
-    if src_ids:
-        fact = fact.where(~F.coalesce(F.col("datasource_id").isin(src_ids), F.lit(False)))
-    location = star.location.where(~F.col("id").isin(loc_ids)) if loc_ids else star.location
-    source = star.source.where(~F.col("id").isin(src_ids)) if src_ids else star.source
-    return Star(location=location, source=source, fact=fact)
+    for key, gone in (("location_orig_id", locations), ("location_dest_id", locations), ("datasource_id", sources)):
+        fact = fact.join(gone.select(F.col("id").alias(key)), key, "left_anti")
+    return Star(
+        location=star.location.join(locations, "id", "left_anti"), source=star.source.join(sources, "id", "left_anti"),
+        fact=fact.select(*star.fact.columns),
+    )

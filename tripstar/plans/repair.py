@@ -41,7 +41,7 @@ def repaired_facts(star: Star, locations: DataFrame, sources: DataFrame) -> Data
         bad = bad | F.col(key).isNull() | (F.col(f"old_{key}").isNotNull() & F.col(f"new_{key}").isNull())
     fact = fact.withColumn("quarantined", bad)
     keys = {k: F.coalesce(f"new_{k}", k) for k in ("location_orig_id", "location_dest_id", "datasource_id")}
-    return fact.withColumns(keys).select(*FACT_COLUMNS, "quarantined")
+    return fact.withColumns(keys).select(*star.fact.columns, "quarantined")
 
 
 def repair_star(wh: Warehouse) -> DataFrame:
@@ -50,16 +50,16 @@ def repair_star(wh: Warehouse) -> DataFrame:
     Of members with equal natural keys the one with the least id stays. Facts without valid keys
     go to the side table ``quarantined_facts``.
     """
-    star = wh.star()
+    star = wh.star(origins=True)
     locations = stored(merged_members(star.location, ["longitude", "latitude"]), "merged-locations")
     sources = stored(merged_members(star.source, ["source_name"]), "merged-sources")
     facts = stored(repaired_facts(star, locations, sources), "repaired-facts")
     side = wh.side_path("quarantined_facts", wh.last_commit().load_id + 1)
-    facts.where("quarantined").select(*FACT_COLUMNS).write.mode("overwrite").parquet(side)
+    facts.where("quarantined").drop("quarantined").write.mode("overwrite").parquet(side)
     wh.rewrite(Star(
         location=star.location.join(locations, "id", "left_anti"),
         source=star.source.join(sources, "id", "left_anti"),
-        fact=facts.where("not quarantined").select(*FACT_COLUMNS),
+        fact=facts.where("not quarantined").drop("quarantined"),
     ))
-    aside = wh.spark.read.schema(star.fact.schema).parquet(side)
+    aside = wh.spark.read.schema(star.fact.schema).parquet(side).select(*FACT_COLUMNS)
     return wh.star().fact.withColumn("quarantined", F.lit(False)).unionAll(aside.withColumn("quarantined", F.lit(True)))

@@ -10,7 +10,7 @@ Layout under ``root``::
 Load N overwrites its own partitions, so a load that died half-way is simply redone: its
 partial partitions are invisible (readers take ``load_id <= last commit``) and replaced.
 The commit row carries the last issued ids, so ids removed by a cascade delete are never
-issued again. A rewrite (cascade delete) stores whole new table versions in its partition
+issued again. A rewrite (cascade delete, repair, undone load, compaction) stores whole new table versions in its partition
 and readers start from the latest rewrite. A load may carry a tag (a stream's micro-batch
 id); a tag already committed makes the load a no-op, so a replayed micro-batch changes
 nothing. Tables derived from the star (such as a streaming summary) are versioned by load
@@ -63,11 +63,13 @@ COMMITS = T.StructType([
 CALENDAR = "calendar"  # kind of a commit that replaces the calendar
 DERIVED = "load with derived tables"  # kind of a commit that also publishes such tables
 
-# Stored tables: dimensions and facts carry the batch that added each row.
+# Stored tables: dimensions and facts carry the batch that added each row, and facts their line in it.
+# Rewrites keep both; they are NULL for rows that no load added.
+_BATCH, _LINE = T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.LongType())
 TABLES = {
-    "dim_location": T.StructType(list(DIM_LOCATION.fields) + [T.StructField("batch_id", T.LongType())]),
-    "dim_datasource": T.StructType(list(DIM_DATASOURCE.fields) + [T.StructField("batch_id", T.LongType())]),
-    "fact_trips": T.StructType(list(FACT_TRIPS.fields) + [T.StructField("batch_id", T.LongType())]),
+    "dim_location": T.StructType([*DIM_LOCATION.fields, _BATCH]),
+    "dim_datasource": T.StructType([*DIM_DATASOURCE.fields, _BATCH]),
+    "fact_trips": T.StructType([*FACT_TRIPS.fields, _BATCH, _LINE]),
     "dim_time": DIM_TIME,
     "load_log": LOAD_LOG,
     "invalid_lines": INVALID_LINES,
@@ -118,6 +120,19 @@ class Warehouse:
     def _read(self, table: str, first: int, last: int) -> DataFrame:
         return self._read_all(table).where(F.col("load_id").between(first, last))
 
+    def _read_since(self, table: str, first: int, last: int) -> DataFrame:
+        """As ``_read``, but only the files of these loads are listed, not those of the whole history."""
+        loads = ",".join(map(str, range(first, last + 1)))
+        schema = _with_load(TABLES[table])
+        try:
+            return self.spark.read.schema(schema).option("basePath", self._path(table)).parquet(
+                f"{self._path(table)}/load_id={{{loads}}}"
+            )
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
     def exists(self) -> bool:
         # Resolving the commit log fails at analysis, without a job, when it is absent.
         try:
@@ -175,19 +190,27 @@ class Warehouse:
     # ---- reading -----------------------------------------------------------------------
     def _table(self, table: str, base_df: DataFrame | None, columns: list[str], commit: Commit) -> DataFrame:
         first = commit.rewrite_id if commit.rewrite_id is not None else 0
-        written = self._read(table, first, commit.load_id).select(*columns)
+        written = self._read_since(table, first, commit.load_id).select(*columns)
         if commit.rewrite_id is None and base_df is not None:
-            return base_df.select(*columns).unionByName(written)
+            origin = {f.name: F.lit(None).cast(f.dataType) for f in (_BATCH, _LINE) if f.name in columns}
+            return base_df.withColumns(origin).select(*columns).unionByName(written)
         return written
 
-    def star(self, commit: Commit | None = None) -> Star:
-        """The star as of ``commit`` (default: the latest)."""
+    def star(self, commit: Commit | None = None, origins: bool = False) -> Star:
+        """The star as of ``commit`` (default: the latest).
+
+        With ``origins``, rows carry the ``batch_id`` that added them and facts their ``line_no`` in it.
+        """
         commit = commit or self.last_commit()
+
+        def table(name: str, base: DataFrame | None, plain: list[str]) -> DataFrame:
+            return self._table(name, base, TABLES[name].fieldNames() if origins else plain, commit)
+
         b = self.base
         return Star(
-            location=self._table("dim_location", b.location if b else None, LOCATION_COLUMNS, commit),
-            source=self._table("dim_datasource", b.source if b else None, SOURCE_COLUMNS, commit),
-            fact=self._table("fact_trips", b.fact if b else None, FACT_COLUMNS, commit),
+            location=table("dim_location", b and b.location, LOCATION_COLUMNS),
+            source=table("dim_datasource", b and b.source, SOURCE_COLUMNS),
+            fact=table("fact_trips", b and b.fact, FACT_COLUMNS),
         )
 
     def load_log(self, commit: Commit | None = None) -> DataFrame:
@@ -319,24 +342,38 @@ class Warehouse:
         return outcome
 
     def rewrite(self, star: Star) -> int:
-        """Store ``star`` as the new full version of all three tables, keeping the last issued ids."""
-        no_batch = F.lit(None).cast("bigint")
-        return self._rewrite(
-            star.location.withColumn("batch_id", no_batch), star.source.withColumn("batch_id", no_batch),
-            star.fact.withColumn("batch_id", no_batch), self.spark.createDataFrame([], LOAD_LOG),
-        )
+        """Store ``star`` as the new full version of all three tables, keeping the last issued ids.
+
+        Pass tables read with ``origins``, so that later steps still know which batch added a row; rows
+        without these columns count as found.
+        """
+        return self._rewrite(star, self.spark.createDataFrame([], LOAD_LOG))
 
-    def _rewrite(self, location: DataFrame, source: DataFrame, fact: DataFrame, log: DataFrame) -> int:
+    def _rewrite(self, star: Star, log: DataFrame) -> int:
         commit = self.last_commit()
         load_id = commit.load_id + 1
-        self._write(location, "dim_location", load_id)
-        self._write(source, "dim_datasource", load_id)
-        self._write(fact, "fact_trips", load_id)
+        for name, rows in (("dim_location", star.location), ("dim_datasource", star.source), ("fact_trips", star.fact)):
+            lacking = {f.name: F.lit(None).cast(f.dataType) for f in TABLES[name].fields if f.name not in rows.columns}
+            self._write(rows.withColumns(lacking), name, load_id)
         self._write(log, "load_log", load_id)
         self._write(self.spark.createDataFrame([], INVALID_LINES), "invalid_lines", load_id)
         self._commit(load_id, "rewrite", vars(commit))
         return load_id
 
+    def compact(self, rows_per_file: int = 5_000_000) -> int:
+        """Store the star's tables anew in files of up to about ``rows_per_file`` rows; no row changes.
+
+        Each load leaves files of its own, which many small loads turn into a burden. Readers start from
+        the new version once it is committed; until then, and if the job dies, they read the old files.
+        """
+        star = self.star(origins=True)
+
+        def merged(rows: DataFrame) -> DataFrame:
+            files = -(-rows.count() // rows_per_file)
+            return rows.repartitionByRange(max(files, 1), "id")
+
+        return self.rewrite(Star(location=merged(star.location), source=merged(star.source), fact=merged(star.fact)))
+
     def undo(self, batch_id: int) -> DataFrame:
         """Take back one loaded batch; return the removed rows as ``table_name, id``.
 
@@ -350,14 +387,8 @@ class Warehouse:
         if latest.agg(F.max_by("status", "load_id")).first()[0] != "loaded":
             return self.spark.createDataFrame([], "table_name string, id bigint")
 
-        def table(name: str, base: DataFrame | None) -> DataFrame:
-            columns = [f.name for f in TABLES[name].fields]
-            return self._table(name, base and base.withColumn("batch_id", F.lit(None).cast("bigint")), columns, commit)
-
-        b = self.base
-        location = table("dim_location", b.location if b else None)
-        source = table("dim_datasource", b.source if b else None)
-        fact = table("fact_trips", b.fact if b else None)
+        star = self.star(commit, origins=True)
+        location, source, fact = star.location, star.source, star.fact
         left = fact.where(~of_batch)
 
         def unused(members: DataFrame, keys: list[str]) -> DataFrame:
@@ -384,7 +415,7 @@ class Warehouse:
         log = self.spark.createDataFrame([(batch_id, "undone")], "batch_id bigint, status string")
         log = log.select(*[F.col(f.name) if f.name in log.columns else F.lit(None).cast(f.dataType).alias(f.name)
                            for f in LOAD_LOG.fields])
-        self._rewrite(kept("dim_location", location), kept("dim_datasource", source), left, log)
+        self._rewrite(Star(kept("dim_location", location), kept("dim_datasource", source), left), log)
         return gone
 
     # ---- calendar ----------------------------------------------------------------------
