@@ -106,3 +106,29 @@ def test_small_loads_are_merged_into_few_files(spark):
     # What a compaction left behind that died before its commit is not read.
     star.fact.limit(1).write.parquet(f"{wh.root}/fact_trips/load_id={wh.last_commit().load_id + 1}")
     assert wh.star().fact.count() == 4
+
+
+def test_a_rolled_back_star_has_its_old_rows_and_batches(spark):
+    # Made-up trips, one per load.
+    root = new_scratch_dir(spark, "versions-test")
+
+    def load(n, x):
+        line = spark.createDataFrame([(n, 1, "Alpha", f"POINT ({x} 1)", "POINT (0 0)", None, f"s{x}")], LINE)
+        day = spark.createDataFrame([(n, 1, n)], "batch_id bigint, attempt int, t bigint").selectExpr("*", "timestamp_seconds(t) received_at")
+        return Warehouse(spark, root).load(line, day)
+
+    Warehouse(spark, root).create()
+    load(1, 1), load(2, 2)
+    old = {t: _rows(getattr(Warehouse(spark, root).star(origins=True), t)) for t in ("location", "source", "fact")}
+    Warehouse(spark, root).undo(1)
+    load(3, 3)
+    wh = Warehouse(spark, root)
+    wh.roll_back(2)
+    assert {t: _rows(getattr(wh.star(origins=True), t)) for t in old} == old
+    assert {r.batch_id for r in wh.processed_batches().collect()} == {1, 2}
+    assert load(1, 1).facts.isEmpty()  # loaded again by the rollback
+    assert [r.id for r in load(3, 3).facts.collect()] == [4]  # id 3 was issued before
+    assert [tuple(r) for r in wh.history().orderBy("version").select("kind", "n_sources", "n_locations", "n_facts", "last_fact_id").collect()] == [
+        ("stored", 0, 0, 0, 0), ("load", 1, 2, 1, 1), ("load", 2, 3, 2, 2), ("undo", 1, 2, 1, 2), ("load", 2, 3, 2, 3),
+        ("rollback", 2, 3, 2, 3), ("load", 2, 3, 2, 3), ("load", 3, 4, 3, 4),
+    ]

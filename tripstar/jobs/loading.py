@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripstar.jobs.batch_steps import BATCH_PARSED_SQL, PARSED_SQL
 from tripstar.jobs.common import (
+    GIVEN_NAMES,
     batch_delivery,
     deliveries,
     empty_warehouse,
@@ -22,7 +23,9 @@ from tripstar.jobs.common import (
 )
 from tripstar.operators.members import endpoint_rows
 from tripstar.plans.loading import LoadOutcome
-from tripstar.schemas import DIM_TIME, FACT_TRIPS, STAR_TABLES, type_name
+from tripstar.schemas import FACT_TRIPS, STAR_TABLES, type_name
+from tripstar.session import new_scratch_dir
+from tripstar.sources.star import read_star
 from tripstar.sources.star import table_scan as scan
 from tripstar.sources.warehouse import Warehouse
 
@@ -273,14 +276,13 @@ def backfill_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def create_star_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create the missing star tables next to the existing ones; describe the declared columns."""
-    wh = warehouse_over(spark, folder, "create")
+    base = read_star(spark, folder, GIVEN_NAMES, partial=True)
+    wh = Warehouse(spark, new_scratch_dir(spark, "create"), base).create(empty_tables=True)
     star = wh.star()
-    calendar_path = f"{wh.root}/dim_time"
-    spark.createDataFrame([], DIM_TIME).write.mode("ignore").parquet(calendar_path)
     stored = {
         "dim_location": star.location.schema,
         "dim_datasource": star.source.schema,
-        "dim_time": spark.read.schema(DIM_TIME).parquet(calendar_path).schema,
+        "dim_time": wh.written("dim_time", 0).schema,
         "fact_trips": star.fact.schema,
     }
     rows = []

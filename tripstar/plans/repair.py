@@ -60,6 +60,6 @@ def repair_star(wh: Warehouse) -> DataFrame:
         location=star.location.join(locations, "id", "left_anti"),
         source=star.source.join(sources, "id", "left_anti"),
         fact=facts.where("not quarantined").drop("quarantined"),
-    ))
+    ), "repair")
     aside = wh.spark.read.schema(star.fact.schema).parquet(side).select(*FACT_COLUMNS)
     return wh.star().fact.withColumn("quarantined", F.lit(False)).unionAll(aside.withColumn("quarantined", F.lit(True)))

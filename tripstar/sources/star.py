@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from tripstar.schemas import FACT_COLUMNS, LOCATION_COLUMNS, SOURCE_COLUMNS
 
@@ -32,13 +33,23 @@ def conform(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
 
-def read_star(spark: SparkSession, folder: str, names: dict | None = None) -> Star:
-    """Read the star stored under ``folder``; ``names`` maps location/source/fact to table names."""
+def read_star(spark: SparkSession, folder: str, names: dict | None = None, partial: bool = False) -> Star:
+    """Read the star stored under ``folder``; ``names`` maps location/source/fact to table names.
+
+    With ``partial``, tables that are not there are None instead of an error.
+    """
     names = {**DEFAULT_TABLE_NAMES, **(names or {})}
+
+    def table(member: str, columns: list[str]) -> DataFrame | None:
+        try:
+            return conform(spark.read.parquet(f"{folder}/{names[member]}.parquet"), columns)
+        except AnalysisException as error:
+            if not partial or error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     return Star(
-        location=conform(spark.read.parquet(f"{folder}/{names['location']}.parquet"), LOCATION_COLUMNS),
-        source=conform(spark.read.parquet(f"{folder}/{names['source']}.parquet"), SOURCE_COLUMNS),
-        fact=conform(spark.read.parquet(f"{folder}/{names['fact']}.parquet"), FACT_COLUMNS),
+        location=table("location", LOCATION_COLUMNS), source=table("source", SOURCE_COLUMNS), fact=table("fact", FACT_COLUMNS)
     )
 
 

@@ -20,8 +20,9 @@ in the same way. One writer at a time is assumed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -58,6 +59,7 @@ COMMITS = T.StructType([
     T.StructField("last_location_id", T.LongType()),
     T.StructField("last_source_id", T.LongType()),
     T.StructField("last_fact_id", T.LongType()),
+    T.StructField("action", T.StringType()),  # what the star was changed for, as its history tells it
 ])
 
 CALENDAR = "calendar"  # kind of a commit that replaces the calendar
@@ -148,28 +150,33 @@ class Warehouse:
     def create(self, empty_tables: bool = False) -> "Warehouse":
         """Commit load 0 with the base star's last ids.
 
-        Tables otherwise appear with the first load that writes them; ``empty_tables``
-        writes them empty and typed right away.
+        Tables otherwise appear with the first load that writes them; ``empty_tables`` writes those that
+        the base star lacks (all, without a base), and the calendar, empty and typed right away.
         """
         if self.exists():
             return self
         if empty_tables:
-            for table in ("dim_location", "dim_datasource", "fact_trips"):
-                self._write(self.spark.createDataFrame([], TABLES[table]), table, 0)
+            b = self.base
+            found = {"dim_location": b and b.location, "dim_datasource": b and b.source, "fact_trips": b and b.fact, "dim_time": None}
+            for table, rows in found.items():
+                if rows is None:
+                    self._write(self.spark.createDataFrame([], TABLES[table]), table, 0)
         if self.base is not None:
             ids = last_ids(self.base)
         else:
             ids = {"last_location_id": 0, "last_source_id": 0, "last_fact_id": 0}
-        self._commit(0, "create", ids)
+        self._commit(0, "create", ids, action="stored")
         return self
 
-    def _commit(self, load_id: int, kind: str, ids: dict, tag: str | None = None) -> None:
-        row = [(kind, tag, int(ids["last_location_id"]), int(ids["last_source_id"]), int(ids["last_fact_id"]))]
-        self._write(self.spark.createDataFrame(row, COMMITS), "commits", load_id)
+    def _commit(self, load_id: int, kind: str, ids: dict, tag: str | None = None, action: str | None = None) -> None:
+        last = [int(ids[k]) for k in ("last_location_id", "last_source_id", "last_fact_id")]
+        self._write(self.spark.createDataFrame([(kind, tag, *last, action or kind)], COMMITS), "commits", load_id)
 
-    def last_commit(self) -> Commit:
-        """The latest commit: one aggregate over the log, so the log never comes to the driver whole."""
+    def last_commit(self, version: int | None = None) -> Commit:
+        """The latest commit (up to ``version``): one aggregate, so the log never comes to the driver whole."""
         log = self._read_all("commits")
+        if version is not None:
+            log = log.where(F.col("load_id") <= version)
         row = log.agg(
             F.max("load_id").alias("load_id"),
             F.max(F.when(F.col("kind") == "rewrite", F.col("load_id"))).alias("rewrite_id"),
@@ -223,9 +230,11 @@ class Warehouse:
 
     def processed_batches(self, commit: Commit | None = None) -> DataFrame:
         """batch_ids loaded or rejected so far and not taken back: a later delivery of them is a retry."""
+        return self._batch_status(commit).where(F.col("status") != "undone").select("batch_id")
+
+    def _batch_status(self, commit: Commit | None) -> DataFrame:
         handled = self.load_log(commit).where(F.col("status") != "skipped")
-        latest = handled.groupBy("batch_id").agg(F.max_by("status", "load_id").alias("status"))
-        return latest.where(F.col("status") != "undone").select("batch_id")
+        return handled.groupBy("batch_id").agg(F.max_by("status", "load_id").alias("status"))
 
     def written(self, table: str, load_id: int) -> DataFrame:
         return self._read(table, load_id, load_id).drop("load_id")
@@ -338,28 +347,70 @@ class Warehouse:
                 "last_fact_id": commit.last_fact_id + (counts.f or 0),
             },
             tag,
+            "load",
         )
         return outcome
 
-    def rewrite(self, star: Star) -> int:
+    def rewrite(self, star: Star, action: str = "rewrite") -> int:
         """Store ``star`` as the new full version of all three tables, keeping the last issued ids.
 
         Pass tables read with ``origins``, so that later steps still know which batch added a row; rows
         without these columns count as found.
         """
-        return self._rewrite(star, self.spark.createDataFrame([], LOAD_LOG))
+        return self._rewrite(star, self.spark.createDataFrame([], "batch_id bigint, status string"), action)
 
-    def _rewrite(self, star: Star, log: DataFrame) -> int:
+    def _rewrite(self, star: Star, log: DataFrame, action: str) -> int:
+        """``log`` holds (batch_id, status) of batches that count differently from now on."""
         commit = self.last_commit()
         load_id = commit.load_id + 1
         for name, rows in (("dim_location", star.location), ("dim_datasource", star.source), ("fact_trips", star.fact)):
             lacking = {f.name: F.lit(None).cast(f.dataType) for f in TABLES[name].fields if f.name not in rows.columns}
             self._write(rows.withColumns(lacking), name, load_id)
-        self._write(log, "load_log", load_id)
+        lacking = {f.name: F.lit(None).cast(f.dataType) for f in LOAD_LOG.fields if f.name not in log.columns}
+        self._write(log.withColumns(lacking), "load_log", load_id)
         self._write(self.spark.createDataFrame([], INVALID_LINES), "invalid_lines", load_id)
-        self._commit(load_id, "rewrite", vars(commit))
+        self._commit(load_id, "rewrite", vars(commit), action=action)
         return load_id
 
+    def mark(self, action: str) -> int:
+        """Record a step of the star's upkeep that changed nothing."""
+        commit = self.last_commit()
+        self._commit(commit.load_id + 1, "mark", vars(commit), action=action)
+        return commit.load_id + 1
+
+    def roll_back(self, version: int) -> int:
+        """Restore the rows and the set of loaded batches as of ``version`` (see ``history``), as a new version.
+
+        Earlier versions stay as they are, and ids issued since are never issued again.
+        """
+        then, now = self.last_commit(version), self.last_commit()
+        if then.load_id != version:
+            raise ValueError(f"the star has no version {version}")
+        before = self._batch_status(then).withColumnRenamed("status", "old_status")
+        undone = F.lit("undone")
+        changed = self._batch_status(now).join(before, "batch_id", "full").where(
+            F.coalesce("status", undone) != F.coalesce("old_status", undone)
+        ).select("batch_id", F.coalesce("old_status", undone).alias("status"))
+        return self._rewrite(self.star(then, origins=True), changed, "rollback")
+
+    def history(self) -> DataFrame:
+        """One row per version of the star: what made it, its rows per table, and the last ids issued by then.
+
+        It is read from what every run has stored, whichever process ran it.
+        """
+        rewrite = F.when(F.col("kind") == "rewrite", F.col("load_id"))
+        log = self._read_all("commits").withColumn("since", F.max(rewrite).over(Window.orderBy("load_id")))
+        b, so_far = self.base, Window.partitionBy("since").orderBy("load_id")
+        for name, table, base in (("n_sources", "dim_datasource", b and b.source), ("n_locations", "dim_location", b and b.location),
+                                  ("n_facts", "fact_trips", b and b.fact)):
+            written = self._read_all(table).groupBy("load_id").agg(F.count(F.lit(1)).alias("_n"))
+            found = F.when(F.col("since").isNull(), F.lit(base.count() if base is not None else 0)).otherwise(0)
+            log = log.join(written, "load_id", "left").withColumn(name, found + F.sum(F.coalesce("_n", F.lit(0))).over(so_far)).drop("_n")
+        return log.select(
+            F.col("load_id").cast("bigint").alias("version"), F.coalesce("action", "kind").alias("kind"), "n_sources",
+            "n_locations", "n_facts", "last_source_id", "last_location_id", "last_fact_id",
+        )
+
     def compact(self, rows_per_file: int = 5_000_000) -> int:
         """Store the star's tables anew in files of up to about ``rows_per_file`` rows; no row changes.
 
@@ -372,7 +423,7 @@ class Warehouse:
             files = -(-rows.count() // rows_per_file)
             return rows.repartitionByRange(max(files, 1), "id")
 
-        return self.rewrite(Star(location=merged(star.location), source=merged(star.source), fact=merged(star.fact)))
+        return self.rewrite(Star(location=merged(star.location), source=merged(star.source), fact=merged(star.fact)), "compact")
 
     def undo(self, batch_id: int) -> DataFrame:
         """Take back one loaded batch; return the removed rows as ``table_name, id``.
@@ -413,9 +464,7 @@ class Warehouse:
             return members.join(gone.where(F.col("table_name") == name).select("id"), "id", "left_anti")
 
         log = self.spark.createDataFrame([(batch_id, "undone")], "batch_id bigint, status string")
-        log = log.select(*[F.col(f.name) if f.name in log.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                           for f in LOAD_LOG.fields])
-        self._rewrite(Star(kept("dim_location", location), kept("dim_datasource", source), left), log)
+        self._rewrite(Star(kept("dim_location", location), kept("dim_datasource", source), left), log, "undo")
         return gone
 
     # ---- calendar ----------------------------------------------------------------------
@@ -445,12 +494,10 @@ class Warehouse:
 
 
 def last_ids(star: Star) -> dict:
-    """Largest stored id per table (0 when empty), computed in one job."""
-    parts = [
-        star.location.select(F.lit("last_location_id").alias("k"), F.col("id")),
-        star.source.select(F.lit("last_source_id").alias("k"), F.col("id")),
-        star.fact.select(F.lit("last_fact_id").alias("k"), F.col("id")),
-    ]
-    df = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    found = {r.k: r.m for r in df.groupBy("k").agg(F.max("id").alias("m")).collect()}
-    return {k: int(found.get(k) or 0) for k in ("last_location_id", "last_source_id", "last_fact_id")}
+    """Largest stored id per table (0 when empty or missing), computed in one job."""
+    tables = {"last_location_id": star.location, "last_source_id": star.source, "last_fact_id": star.fact}
+    found, parts = dict.fromkeys(tables, 0), [t.select(F.lit(k).alias("k"), "id") for k, t in tables.items() if t is not None]
+    if parts:
+        rows = reduce(DataFrame.unionByName, parts).groupBy("k").agg(F.max("id").alias("m")).collect()
+        found |= {r.k: int(r.m or 0) for r in rows}
+    return found
