@@ -33,6 +33,8 @@ class WordEncoder(dict):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        # Words without such a name are encoded faster when the tokenizer does not look for any.
+        self.tokenizer.encode_special_tokens = True
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
 
@@ -56,7 +58,12 @@ class WordEncoder(dict):
         """Ids of ``text``, four bytes each; none for a missing or empty text."""
         if not text:
             return b""
-        if _OTHER_SPACE.search(text) or any(name in text for name in self.added):
+        if any(name in text for name in self.added):
+            self.tokenizer.encode_special_tokens = False
+            ids = self._encode(text)
+            self.tokenizer.encode_special_tokens = True
+            return ids
+        if _OTHER_SPACE.search(text):
             return self._encode(text)
         return b"".join(map(self.__getitem__, _PIECE.findall(text)))
 
