@@ -54,7 +54,10 @@ def duplicate_trip_rows(lines: DataFrame) -> DataFrame:
 
 
 def source_first_seen(lines: DataFrame, deliveries: DataFrame, source: DataFrame) -> DataFrame:
-    """Per delivered source text: first arrival, its batch, line count and whether it is stored."""
+    """Per delivered source text: first arrival, its batch, line count and whether it is stored.
+
+    Lines of a batch without a delivery count, but have no arrival.
+    """
     per_batch = lines.where(F.col("datasource").isNotNull()).groupBy("datasource", "batch_id").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -63,7 +66,7 @@ def source_first_seen(lines: DataFrame, deliveries: DataFrame, source: DataFrame
     seen = (
         per_batch.join(arrivals, "batch_id", "left")
         .groupBy("datasource")
-        .agg(F.sum("n").cast("bigint").alias("n_lines"), F.min(F.struct("received_at", "batch_id")).alias("_f"))
+        .agg(F.sum("n").cast("bigint").alias("n_lines"), F.min(F.when(F.col("received_at").isNotNull(), F.struct("received_at", "batch_id"))).alias("_f"))
     )
     return seen.join(stored, "datasource", "left").select(
         "datasource",
