@@ -53,6 +53,55 @@ def test_leaks_are_found_with_small_changes(spark, documents):
                 assert dict(rows)[r.doc_id][r.start : r.end] == items[r.item_id][1] and r.edits == 0
 
 
+def least_edits(item, text):
+    """Edits between ``item`` and the stretch of ``text`` closest to it, by definition."""
+    row = [0] * (len(text) + 1)
+    for n, x in enumerate(item, 1):
+        new = [n]
+        for m, y in enumerate(text, 1):
+            new.append(min(row[m] + 1, new[-1] + 1, row[m - 1] + (x != y)))
+        row = new
+    return min(row)
+
+
+def test_findings_match_a_full_comparison_for_items_of_any_length(spark, documents):
+    rng = random.Random(11)
+    letters = "abcdefghiklmnoprstu "
+
+    def text(n):
+        return "".join(rng.choices(letters, k=n))
+
+    def edited(item, edits):
+        # Evenly spread edits spoil the most q-grams.
+        for n in reversed(range(edits)):
+            at = (2 * n + 1) * len(item) // (2 * edits)
+            item = item[:at] + rng.choice(["", "#", item[at] + "#"]) + item[at + 1 :]
+        return item
+
+    items = [(n, text(size)) for n, size in enumerate([10, 13, 24, 25, 26, 37, 38, 50, 75, 99, 100, 125, 150, 199, 200, 250, 300])]
+    rows = []
+    for n, item in items:
+        permitted = int(0.08 * len(item))
+        for more in (0, 1, 3):
+            rows.append((10 * n + more, text(15) + edited(item, permitted + more) + text(rng.choice([0, 15]))))
+    found = {(r.doc_id, r.item_id): r.edits for r in find_leaks(documents(rows), spark.createDataFrame(items, "item_id bigint, text string")).collect()}
+    expected = {}
+    for doc_id, own in rows:
+        for n, item in items:
+            edits = least_edits(item, own)
+            if edits <= int(0.08 * len(item)):
+                expected[doc_id, n] = edits
+    assert found == expected
+    assert {(10 * n, n) for n, _ in items} <= set(found)
+
+
+def test_an_item_of_over_a_million_characters_is_found(spark, documents):
+    item = "".join(random.Random(3).choices("abcdefghiklmnoprstu ", k=1_100_000))
+    benchmark = spark.createDataFrame([(1, item), (2, "a short item")], "item_id bigint, text string")
+    out = find_leaks(documents([(5, f"before {item} after"), (6, "here is a short item")]), benchmark)
+    assert sorted(map(tuple, out.collect())) == [(5, 1, 7, 1_100_007, 0), (6, 2, 8, 20, 0)]
+
+
 def test_nothing_to_look_for(spark, documents):
     empty = spark.createDataFrame([], "item_id bigint, text string")
     assert find_leaks(documents([(1, "some text that is long enough")]), empty).collect() == []

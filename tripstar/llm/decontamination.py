@@ -3,7 +3,8 @@
 An item of ``m`` characters that occurs with at most ``k`` edits shares at least
 ``m - q + 1 - k * q`` character q-grams with that place, all within ``k`` diagonals of each
 other. So a document's shared q-grams are counted in overlapping diagonal bands, and only
-bands that reach the count are aligned.
+bands that reach the count are aligned. Short items, of which a few edits spoil most long
+q-grams, are found by shorter ones.
 """
 
 from __future__ import annotations
@@ -63,18 +64,18 @@ def align(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
 
 
 class ItemIndex:
-    """The q-grams of a block of benchmark items, and the edits that each item allows."""
+    """The q-grams of folded benchmark items, and the edits that each item allows."""
 
-    def __init__(self, items: list[tuple[int, str]], q: int, edit_share: float):
+    def __init__(self, items: list[tuple[int, str, int]], q: int):
         self.q = q
-        self.ids = [i for i, t in items if t and len(t) >= q]
-        self.texts = [fold(t) for _, t in items if t and len(t) >= q]
+        self.ids, self.texts, edits = zip(*items, strict=True)
+        self.edits = np.array(edits, np.int64)
         self.codes = [_codes(t) for t in self.texts]
         grams = [_grams(c, q) for c in self.codes]
         sizes = np.array([g.size for g in grams], np.int64)
-        # The edit budget never takes the least count of shared q-grams below one in four.
-        self.edits = np.minimum(edit_share * (sizes + q - 1), 0.75 * sizes / q).astype(np.int64)
         self.least = sizes - self.edits * q
+        # Added to diagonals, so that no band has a number below zero.
+        self.shift = int((sizes + self.edits).max()) + q
         every = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(every, kind="stable")
         self.item = np.repeat(np.arange(sizes.size), sizes)[order]
@@ -99,14 +100,14 @@ class ItemIndex:
         posting = np.repeat(self.first[slot], n) + nth
         item = self.item[posting]
         width = self.edits[item] + 1
-        diagonal = np.repeat(at, n) - self.place[posting] + (1 << 20)
+        diagonal = np.repeat(at, n) - self.place[posting] + self.shift
         band = diagonal // width
         # Every diagonal lies in two bands, each twice as wide as the shift that edits can cause.
         key = np.concatenate([item << 40 | band, item << 40 | (band - 1)])
         key, shared = np.unique(key, return_counts=True)
         key = key[shared >= self.least[key >> 40]]
         ends: dict[int, int] = {}
-        for i, low in sorted((k >> 40, ((k & (1 << 40) - 1) * int(self.edits[k >> 40] + 1)) - (1 << 20)) for k in key.tolist()):
+        for i, low in sorted((k >> 40, ((k & (1 << 40) - 1) * int(self.edits[k >> 40] + 1)) - self.shift) for k in key.tolist()):
             size, budget = self.codes[i].size, int(self.edits[i])
             doc = int(np.clip(np.searchsorted(starts, low + budget + size // 2, side="right"), 1, len(starts) - 1))
             start = max(int(starts[doc - 1]), low - budget, ends.get(i, 0))
@@ -124,6 +125,24 @@ class ItemIndex:
                 yield i, begin, end, edits
 
 
+def index_items(items: list[tuple[int, str]], q: int, edit_share: float) -> list[ItemIndex]:
+    """Indexes that together hold every item of ``q`` characters or more.
+
+    A place with all permitted edits must still share one q-gram in four with its item. Items too
+    short for that at ``q`` go into an index of their own, whose q-grams are short enough for all.
+    """
+    long, short, short_q = [], [], q
+    for item_id, text in items:
+        if len(text) >= q:
+            edits = int(edit_share * len(text))
+            fitting = 3 * (len(text) + 1) // (3 + 4 * edits)
+            (long if fitting >= q else short).append((item_id, fold(text), edits))
+            short_q = min(short_q, fitting)
+    if short_q < 2:
+        raise ValueError(f"an edit_share of {edit_share} leaves too little of an item to search for")
+    return [ItemIndex(own, size) for own, size in ((long, q), (short, short_q)) if own]
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, q: int = 9, edit_share: float = 0.08, block_chars: int = 4_000_000
 ) -> DataFrame:
@@ -142,7 +161,7 @@ def find_leaks(
     for n in range(blocks):
         items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == n).collect()
         index = docs.sparkSession.sparkContext.broadcast(
-            ItemIndex(sorted(map(tuple, items), key=lambda x: (x[0] is None, x)), q, edit_share)
+            index_items(sorted(map(tuple, items), key=lambda x: (x[0] is None, x)), q, edit_share)
         )
         passes.append(docs.select("doc_id", "text").mapInArrow(_search(index), LEAKS))
     out = passes[0]
@@ -153,17 +172,19 @@ def find_leaks(
 
 def _search(index):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = index.value
+        indexes = index.value
         for batch in batches:
             rows = []
             ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
             for low, high in _portions(texts):
                 folded = [fold(t or "") for t in texts[low:high]]
                 starts = np.cumsum([0, *(len(t) + 1 for t in folded)])
-                for i, begin, end, edits in items.leaks(_SEPARATOR.join(folded), starts) if items.ids else ():
-                    doc = int(np.searchsorted(starts, begin, side="right")) - 1
-                    first = int(starts[doc])
-                    rows.append((ids[low + doc], items.ids[i], begin - first, end - first, edits))
+                joined = _SEPARATOR.join(folded)
+                for items in indexes:
+                    for i, begin, end, edits in items.leaks(joined, starts):
+                        doc = int(np.searchsorted(starts, begin, side="right")) - 1
+                        first = int(starts[doc])
+                        rows.append((ids[low + doc], items.ids[i], begin - first, end - first, edits))
             columns = list(zip(*rows, strict=True)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in columns], names=["doc_id", "item_id", "start", "end", "edits"]
