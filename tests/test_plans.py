@@ -3,11 +3,12 @@
 import contextlib
 import io
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tripstar.jobs import analytics
-from tripstar.operators.keys import assign_dense_ids
+from tripstar.operators.keys import assign_dense_ids, running_offsets
 from tests.helpers import data_dir, normalize
 
 
@@ -65,6 +66,28 @@ def test_dense_ids_restart_per_partition_column(spark):
     assert [(r.f, r.seq, r.n) for r in rows] == [("a", 1, 1), ("a", 3, 2), ("a", 5, 3), ("b", 2, 1), ("b", 9, 2)]
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz", "bigint", "string"])
+def test_running_offsets_cross_days_and_runs_of_numbers(spark, kind):
+    hours = [None, -30, 0, 1, 1, 25, 26, 400, 9000]
+    first = {
+        "bigint": "hour * 1000", "string": "lpad(string(hour + 100), 5, '0')",
+        "timestamp": "timestamp_seconds(hour * 3600)", "timestamp_ntz": "cast(timestamp_seconds(hour * 3600) as timestamp_ntz)",
+    }[kind]
+    df = spark.createDataFrame([(h, i, i + 1) for i, h in enumerate(hours)], "hour int, batch int, n long")
+    out = running_offsets(df.selectExpr(f"{first} as at", "batch", "n").repartition(4), "n", ["at", "batch"])
+    assert sorted((r.batch, r._offset) for r in out.collect()) == [(i, i * (i + 1) // 2) for i in range(len(hours))]
+
+
+def test_no_task_sums_a_whole_history(spark):
+    """Half a million batches over 5,000 days: only one row per day meets in one task."""
+    df = spark.range(500_000).selectExpr("timestamp_seconds(id * 864) as at", "id as batch", "2L as n")
+    out = running_offsets(df, "n", ["at", "batch"])
+    assert out.where("_offset <> 2 * batch").isEmpty()
+    plan = _plan(out)
+    single = [block for block in plan.split("\n\n") if "SinglePartition" in block]
+    assert single and all("_in_span" in block for block in single)
+
+
 def test_answers_do_not_depend_on_partitioning(spark):
     from tripstar.jobs import loading
 

@@ -3,14 +3,52 @@
 A global ``row_number()`` over an unpartitioned window runs in a single partition. Instead
 the ordering is cut into consecutive chunks: each chunk is numbered by its own window, the
 chunk sizes (one small row per chunk) are turned into running offsets, and the two are added.
+Offsets run over spans of chunks first and then within each span, so that a long history of
+chunks is no burden for one task either.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_CHUNK = 1 << 20
+SPAN = 1 << 12
+
+
+def span_of(df: DataFrame, column: str) -> Column:
+    """Coarser values in the order of ``column``: days of a time, runs of ``SPAN`` whole numbers.
+
+    Days of an instant are those of UTC, as local dates can repeat when clocks are set back.
+    Values of other types all lie in one span.
+    """
+    kind = df.schema[column].dataType
+    if isinstance(kind, T.TimestampType):
+        return F.floor(F.unix_seconds(F.col(column)) / 86_400)
+    if isinstance(kind, T.TimestampNTZType):
+        return F.to_date(column)
+    if isinstance(kind, T.IntegralType):
+        return F.floor(F.col(column) / F.lit(SPAN))
+    return F.lit(0)
+
+
+def running_offsets(sizes: DataFrame, n: str, order_cols: list[str], partition_cols: list[str] | tuple = ()) -> DataFrame:
+    """``sizes`` with ``_offset``: the sum of ``n`` over all rows before, per ``partition_cols``."""
+    partition_cols = list(partition_cols)
+    spanned = sizes.withColumn("_span", span_of(sizes, order_cols[0]))
+
+    def before(column: str, partitions: list[str], order: list[str]) -> Column:
+        window = Window.partitionBy(*partitions).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(window), F.lit(0))
+
+    within = spanned.withColumn("_offset", before(n, [*partition_cols, "_span"], order_cols))
+    spans = spanned.groupBy(*partition_cols, "_span").agg(F.sum(n).alias("_in_span"))
+    spans = spans.withColumn("_earlier", before("_in_span", partition_cols, ["_span"]))
+    same = [within[c].eqNullSafe(spans[c]) for c in [*partition_cols, "_span"]]
+    return within.join(spans, same).select(
+        *[within[c] for c in sizes.columns], (within["_offset"] + spans["_earlier"]).alias("_offset")
+    )
 
 
 def assign_dense_ids(
@@ -33,10 +71,7 @@ def assign_dense_ids(
     keyed = df.withColumn("_chunk", F.floor(F.col(last) / F.lit(chunk)).cast("bigint"))
 
     sizes = keyed.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*bucket_cols[len(partition_cols):]).rowsBetween(Window.unboundedPreceding, -1)
-    if partition_cols:
-        before = before.partitionBy(*partition_cols)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    offsets = running_offsets(sizes, "_n", bucket_cols[len(partition_cols):], partition_cols).drop("_n")
 
     in_chunk = Window.partitionBy(*bucket_cols).orderBy(last)
     ranked = keyed.withColumn("_rn", F.row_number().over(in_chunk))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.points import derive_columns
 from tripstar.functions.timestamps import parse_timestamp
-from tripstar.operators.keys import assign_dense_ids
+from tripstar.operators.keys import assign_dense_ids, running_offsets
 from tripstar.operators.members import new_locations, new_sources, stored_point_ids, stored_source_ids
 from tripstar.operators.validation import invalid_reasons
 
@@ -80,24 +80,10 @@ def numbered_without_gaps(classified: DataFrame) -> Column:
 
 
 def batch_offsets(classified: DataFrame) -> DataFrame:
-    """(batch_id, offset): lines of the loading batches processed before each one.
-
-    Offsets run over the arrival days first and then over the batches of each day, so no task
-    sees more than one row per day or the batches of one day.
-    """
-    batches = classified.where(F.col("status") == "loaded").select(
-        "batch_id", "arrived_at", "rows_read", F.to_date("arrived_at").alias("day")
-    )
-
-    def before(window):
-        return F.coalesce(F.sum("rows_read").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    days = batches.groupBy("day").agg(F.sum("rows_read").alias("rows_read")).select(
-        F.col("day").alias("of_day"), before(Window.orderBy("day")).alias("earlier_days")
-    )
-    within = batches.withColumn("same_day", before(Window.partitionBy("day").orderBy("arrived_at", "batch_id")))
-    return within.join(days, F.col("day").eqNullSafe(F.col("of_day"))).select(
-        "batch_id", (F.col("earlier_days") + F.col("same_day")).alias("offset")
+    """(batch_id, offset): lines of the loading batches processed before each one."""
+    batches = classified.where(F.col("status") == "loaded").select("batch_id", "arrived_at", "rows_read")
+    return running_offsets(batches, "rows_read", ["arrived_at", "batch_id"]).select(
+        "batch_id", F.col("_offset").alias("offset")
     )
 
 
