@@ -236,6 +236,12 @@ class Warehouse:
         handled = self.load_log(commit).where(F.col("status") != "skipped")
         return handled.groupBy("batch_id").agg(F.max_by("status", "load_id").alias("status"))
 
+    def rejected_batches(self, commit: Commit | None = None) -> DataFrame:
+        """batch_ids last rejected for invalid lines, not for a file that could not be read."""
+        handled = self.load_log(commit).where(F.col("status") != "skipped")
+        latest = handled.groupBy("batch_id").agg(F.max_by(F.struct("status", "fault"), "load_id").alias("last"))
+        return latest.where("last.status = 'rejected' and coalesce(last.fault, 'invalid') = 'invalid'").select("batch_id")
+
     def written(self, table: str, load_id: int) -> DataFrame:
         return self._read(table, load_id, load_id).drop("load_id")
 
@@ -277,13 +283,15 @@ class Warehouse:
         validate: bool = True,
         tag: str | None = None,
         before_commit=None,
+        rejected_too: bool = False,
     ) -> L.LoadOutcome | None:
         """Apply ``deliveries`` (batch_id, attempt, received_at) with their ``lines`` in arrival order.
 
         A batch with an invalid line is rejected whole unless ``validate`` is off. A load with
         a ``tag`` already committed (a replayed micro-batch) does nothing and returns None.
         ``before_commit(outcome)`` runs after all rows are written and before the commit, so
-        tables derived from the load are published together with it.
+        tables derived from the load are published together with it. A batch handled before is
+        skipped; with ``rejected_too``, one that was rejected gets another try.
         """
         if tag is not None and self.committed_tag(tag):
             return None
@@ -291,7 +299,10 @@ class Warehouse:
         load_id = commit.load_id + 1
         star = self.star(commit)
 
-        plan = L.delivery_plan(deliveries, self.processed_batches(commit))
+        processed = self.processed_batches(commit)
+        if rejected_too:
+            processed = processed.join(self.rejected_batches(commit), "batch_id", "left_anti")
+        plan = L.delivery_plan(deliveries, processed)
         batches = plan.select("batch_id").distinct()
         staged_path = self._path("staging", load_id)
         # Deduplicated, parsed lines are written once and re-read by every step below.
