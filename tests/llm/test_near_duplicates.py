@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 
 from tripstar.llm.components import connected_components
-from tripstar.llm.near_duplicates import near_duplicates
+from tripstar.llm.near_duplicates import LEAST, likely, near_duplicates
 
 
 def by_definition(rows, words, percent):
@@ -64,6 +65,23 @@ def test_copies_that_are_only_similar_to_their_original_form_one_group(documents
     assert sum(r.kept for r in out) <= 0.005 * len(rows)
 
 
+def test_least_hashes_settle_small_sets_exactly_and_keep_large_similar_ones():
+    rng = np.random.default_rng(3)
+
+    def other(own, shared):
+        """A set as large as ``own`` that shares so many of its hashes."""
+        fresh = rng.integers(0, 2**64, own.size - shared, dtype=np.uint64)
+        return np.unique(np.r_[rng.choice(own, shared, replace=False), fresh])
+
+    small = np.unique(rng.integers(0, 2**64, 185, dtype=np.uint64))
+    # 170 of 200 are 85 percent, 169 of 201 are not.
+    assert likely(small, [other(small, 170), other(small, 169), small], 85).tolist() == [True, False, True]
+    large = np.unique(rng.integers(0, 2**64, 18_500, dtype=np.uint64))
+    near, far = ([other(large, n)[:LEAST] for _ in range(50)] for n in (17_000, 14_500))
+    assert likely(large[:LEAST], near, 85).all() and not likely(large[:LEAST], far, 85).any()
+    assert not likely(small, [large[:LEAST]], 85).any()
+
+
 def test_rows_without_an_id_and_empty_tables(documents):
     out = near_duplicates(documents([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (None, None)]))
     assert sorted(map(tuple, out.collect()), key=str) == [(3, 2, 3, True), (3, 2, 3, True), (None, 0, None, True), (None, 2, 3, False)]

@@ -9,11 +9,17 @@ trees find it almost surely. What looks similar is confirmed on the full sets.
 Nodes that stay large hold many copies of one text. Their members are compared with the most
 central ones, which links most of them; then those left outside the node's largest component
 are compared with all members. Where too many are left for that, the node splits further.
+
+Sketches are short, so that they can travel down all trees. In a large group of loosely related
+texts they take very many pairs for similar. After the first pass, sets that seem to have a partner
+in another component therefore meet once more, with their least hashes. These settle short texts
+exactly, and only pairs that pass are confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -30,6 +36,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HASHES = np.random.default_rng(2024).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 ROWS = "node bigint, leads boolean, set_key bigint, sketch binary"
 CARRIED = ("set_key", "sketch")
+LEAST = 1024  # hashes of a set that settle whether two sets are similar enough to be confirmed
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -59,6 +66,27 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (a.size + b.size - shared)
 
 
+def likely(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of ``others`` may be similar to ``own``, all given as the ``LEAST`` least hashes of sets.
+
+    Two sets are compared up to the greatest hash that both lists reach. That is exact for sets of fewer
+    than ``LEAST`` hashes; for larger ones, four standard errors are allowed.
+    """
+    sizes = np.array([x.size for x in others])
+    top = np.iinfo(np.uint64).max
+    reach = np.array([x[-1] if x.size >= LEAST else top for x in others], np.uint64)
+    if own.size >= LEAST:
+        reach = np.minimum(reach, own[-1])
+    hashes, owner = np.concatenate(others), np.repeat(np.arange(sizes.size), sizes)
+    inside = hashes <= reach[owner]
+    at = np.minimum(np.searchsorted(own, hashes), own.size - 1)
+    shared = np.bincount(owner, inside & (own[at] == hashes), sizes.size)
+    union = np.bincount(owner, inside, sizes.size) + np.searchsorted(own, reach, "right") - shared
+    share = percent / 100
+    slack = np.where(reach < top, 4 * np.sqrt(share * (1 - share) * union), 0.0)
+    return 100 * (shared + slack) >= percent * union
+
+
 def _branch(nodes: np.ndarray, sketches: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and child nodes: each node splits by one token, and by a second one now and then.
 
@@ -119,8 +147,21 @@ def _pairs_in(data: np.ndarray, components: np.ndarray, percent: int, best: bool
     yield from np.argwhere(alike >= share - 3.5 * np.sqrt(share * (1 - share) / TOKENS)).tolist()
 
 
-def _compare(frame: DataFrame, percent: int, best: bool) -> DataFrame:
-    """Pairs ``a, b`` of sets that share a node and look similar."""
+def _settled(pairs: Iterator[tuple[int, int]], hashes: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """The pairs that the sets' least hashes let pass; ``pairs`` come ordered by their first member."""
+    for n, own in groupby(pairs, key=lambda pair: pair[0]):
+        partners = [m for _, m in own]
+        passed = likely(hashes[n], [hashes[m] for m in partners], percent)
+        yield from ((n, m) for m, ok in zip(partners, passed, strict=True) if ok)
+
+
+def _compare(frame: DataFrame, percent: int, best: bool, members: bool = False) -> DataFrame:
+    """Pairs ``a, b`` of sets that share a node and look similar.
+
+    Where ``frame`` has the ``least`` hashes of its sets, these decide as well. With ``members``, the result
+    is ``node, set_key`` of every set that has a partner in its node, which grows with the sets, not the pairs.
+    """
+    columns = ("node", "set_key") if members else ("a", "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -143,13 +184,19 @@ def _compare(frame: DataFrame, percent: int, best: bool) -> DataFrame:
         for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True):
             data = np.frombuffer(b"".join(sketches.slice(start, size).to_pylist()), np.uint8).reshape(-1, TOKENS)
             own = keys[start : start + size].tolist()
-            for n, m in _pairs_in(data, components[start : start + size], percent, best, int(leads[start : start + size].sum())):
-                found.add((min(own[n], own[m]), max(own[n], own[m])))
+            alike = _pairs_in(data, components[start : start + size], percent, best, int(leads[start : start + size].sum()))
+            if members:
+                found.update((int(nodes[start]), own[n]) for pair in alike for n in pair)
+                continue
+            if "least" in table.column_names:
+                hashes = [np.frombuffer(x, np.uint64) for x in table.column("least").slice(start, size).to_pylist()]
+                alike = _settled(alike, hashes, percent)
+            found.update((min(own[n], own[m]), max(own[n], own[m])) for n, m in alike)
         a, b = list(zip(*found, strict=True)) or [(), ()]
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=columns)
 
     together = frame.repartition("node").sortWithinPartitions("node", F.desc("leads"), "set_key")
-    return together.mapInArrow(run, "a bigint, b bigint")
+    return together.mapInArrow(run, ", ".join(f"{c} bigint" for c in columns))
 
 
 def _sift(frame: DataFrame, percent: int, small: int, levels: int) -> tuple[DataFrame, DataFrame | None]:
@@ -286,13 +333,27 @@ def near_duplicates(
     )
     nodes, large = _sift(_split(roots, percent, levels=2), percent, small, depth - 2)
 
-    def confirmed(members: DataFrame, best: bool) -> DataFrame:
-        pairs = stored(_compare(members, percent, best).where("a <> b").distinct(), "similar-pairs")
-        wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "set_key", "left_semi")
+    def texts_of(keys: DataFrame) -> DataFrame:
+        wanted = sets.join(keys.distinct(), "set_key", "left_semi")
         holders = wanted.select("set_key", F.col("holder.doc_id").alias("_id"), F.col("holder.text_key").alias("text_key"))
-        texts = docs.join(
+        return docs.join(
             holders, (docs["text_key"] == holders["text_key"]) & docs["doc_id"].eqNullSafe(holders["_id"])
         ).select("set_key", "text")
+
+    @F.pandas_udf("binary")
+    def least_hashes(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: shingles(text, words)[:LEAST].tobytes())
+
+    def with_partners(members: DataFrame) -> DataFrame:
+        """Members that seem similar to one of another component, with their least hashes."""
+        paired = stored(_compare(members, percent, best=False, members=True), "sets-with-partners")
+        least = stored(texts_of(paired.select("set_key")).select("set_key", least_hashes("text").alias("least")), "least-hashes")
+        return members.join(paired, ["node", "set_key"], "left_semi").join(least, "set_key")
+
+    def confirmed(members: DataFrame, best: bool) -> DataFrame:
+        compared = _compare(members if best else with_partners(members), percent, best)
+        pairs = stored(compared.where("a <> b").distinct(), "similar-pairs")
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set_key")))
         return stored(_confirm(pairs, stored(texts, "similar-texts"), words, percent), "links")
 
     def labelled(members: DataFrame) -> DataFrame:
