@@ -36,6 +36,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HASHES = np.random.default_rng(2024).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 ROWS = "node bigint, leads boolean, set_key bigint, sketch binary"
 CARRIED = ("set_key", "sketch")
+MEMBER = ("node", "leads", *CARRIED, "component")
 LEAST = 1024  # hashes of a set that settle whether two sets are similar enough to be confirmed
 
 
@@ -159,9 +160,8 @@ def _compare(frame: DataFrame, percent: int, best: bool, members: bool = False)
     """Pairs ``a, b`` of sets that share a node and look similar.
 
     Where ``frame`` has the ``least`` hashes of its sets, these decide as well. With ``members``, the result
-    is ``node, set_key`` of every set that has a partner in its node, which grows with the sets, not the pairs.
+    is the rows of ``frame`` that have a partner in their node, which grow with the sets, not the pairs.
     """
-    columns = ("node", "set_key") if members else ("a", "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -180,23 +180,26 @@ def _compare(frame: DataFrame, percent: int, best: bool, members: bool = False)
         starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]]) if nodes.size else np.zeros(0, int)
         sizes = np.diff(np.r_[starts, nodes.size])
         keys, components = table.column("set_key").to_numpy(), table.column("component").to_numpy()
-        leads, sketches, found = table.column("leads").to_numpy(), table.column("sketch"), set()
+        leads, sketches, found, paired = table.column("leads").to_numpy(), table.column("sketch"), set(), set()
         for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True):
             data = np.frombuffer(b"".join(sketches.slice(start, size).to_pylist()), np.uint8).reshape(-1, TOKENS)
             own = keys[start : start + size].tolist()
             alike = _pairs_in(data, components[start : start + size], percent, best, int(leads[start : start + size].sum()))
             if members:
-                found.update((int(nodes[start]), own[n]) for pair in alike for n in pair)
+                paired.update(start + n for pair in alike for n in pair)
                 continue
             if "least" in table.column_names:
                 hashes = [np.frombuffer(x, np.uint64) for x in table.column("least").slice(start, size).to_pylist()]
                 alike = _settled(alike, hashes, percent)
             found.update((min(own[n], own[m]), max(own[n], own[m])) for n, m in alike)
+        if members:
+            yield from table.take(pa.array(sorted(paired), pa.int64())).select([*MEMBER]).combine_chunks().to_batches()
+            return
         a, b = list(zip(*found, strict=True)) or [(), ()]
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=columns)
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     together = frame.repartition("node").sortWithinPartitions("node", F.desc("leads"), "set_key")
-    return together.mapInArrow(run, ", ".join(f"{c} bigint" for c in columns))
+    return together.mapInArrow(run, f"{ROWS}, component bigint" if members else "a bigint, b bigint")
 
 
 def _sift(frame: DataFrame, percent: int, small: int, levels: int) -> tuple[DataFrame, DataFrame | None]:
@@ -348,7 +351,7 @@ def near_duplicates(
         """Members that seem similar to one of another component, with their least hashes."""
         paired = stored(_compare(members, percent, best=False, members=True), "sets-with-partners")
         least = stored(texts_of(paired.select("set_key")).select("set_key", least_hashes("text").alias("least")), "least-hashes")
-        return members.join(paired, ["node", "set_key"], "left_semi").join(least, "set_key")
+        return paired.join(least, "set_key")
 
     def confirmed(members: DataFrame, best: bool) -> DataFrame:
         compared = _compare(members if best else with_partners(members), percent, best)
