@@ -12,11 +12,15 @@ from tripstar.sources.warehouse import Warehouse
 
 
 def merged_members(members: DataFrame, natural_key: list[str]) -> DataFrame:
-    """(id, kept_id) of members whose natural key is also stored under a smaller id."""
-    twice = members.dropna(subset=natural_key).groupBy(*natural_key).agg(
-        F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("n")
-    ).where("n > 1")
-    return members.join(twice, natural_key).where("id <> kept_id").select("id", "kept_id")
+    """(id, kept_id) of members whose natural key is also stored under a smaller id.
+
+    Hashes tell first which members can have a twin; only those are then compared by their keys.
+    """
+    keyed = members.dropna(subset=natural_key).select("id", *natural_key, F.xxhash64(*natural_key).alias("hash"))
+    shared = stored(keyed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "shared-hashes")
+    likely = keyed.join(shared, "hash")
+    twice = likely.groupBy(*natural_key).agg(F.min("id").alias("kept_id"))
+    return likely.join(twice, natural_key).where("id <> kept_id").select("id", "kept_id")
 
 
 def _changes(members: DataFrame, merged: DataFrame, named: DataFrame) -> DataFrame:
