@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.jobs.batch_steps import PARSED_SQL, validate_sql
-from tripstar.jobs.common import deliveries, lines, warehouse_over
+from tripstar.jobs.common import deliveries, lines, lines_to_load, warehouse_over
 from tripstar.jobs.files import LOADED_STAR_SQL
 from tripstar.jobs.loading import ACCEPTED_SQL, INGEST_ALL_BATCHES_SQL
 from tripstar.plans import lifecycle as L
@@ -42,7 +42,7 @@ WHERE id NOT IN (SELECT datasource_id FROM kept WHERE datasource_id IS NOT NULL)
 
 def _loaded(spark: SparkSession, folder: str, name: str) -> Warehouse:
     wh = warehouse_over(spark, folder, name)
-    wh.load(lines(spark, folder), deliveries(spark, folder))
+    wh.load(lines_to_load(spark, folder), deliveries(spark, folder))
     return wh
 
 

@@ -19,6 +19,7 @@ from tripstar.jobs.common import (
     first_batch,
     given_star,
     lines,
+    lines_to_load,
     warehouse_over,
 )
 from tripstar.operators.members import endpoint_rows
@@ -202,7 +203,7 @@ def _load_batch(spark: SparkSession, folder: str, name: str, batch_id: int | Non
     """Load one batch's lines, without validation, into a writable copy of the star."""
     b = batch_id if batch_id is not None else first_batch(spark, folder)
     wh = warehouse_over(spark, folder, name)
-    return wh, wh.load(lines(spark, folder, b), batch_delivery(spark, folder, b), validate=False)
+    return wh, wh.load(lines_to_load(spark, folder, b), batch_delivery(spark, folder, b), validate=False)
 
 
 def _origin_pairs(spark: SparkSession, folder: str, outcome: LoadOutcome) -> DataFrame:
@@ -263,14 +264,14 @@ def fact_append(spark: SparkSession, folder: str, batch_id: int | None = None) -
 def ingest_all_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Load every delivery in arrival order into a copy of the star; return the appended facts."""
     wh = warehouse_over(spark, folder, "ingest-all")
-    out = wh.load(lines(spark, folder), deliveries(spark, folder))
+    out = wh.load(lines_to_load(spark, folder), deliveries(spark, folder))
     return out.facts.select(*[f.name for f in FACT_TRIPS.fields])
 
 
 def backfill_star(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the star from empty tables by loading every delivery; return its locations."""
     wh = empty_warehouse(spark, "backfill")
-    wh.load(lines(spark, folder), deliveries(spark, folder))
+    wh.load(lines_to_load(spark, folder), deliveries(spark, folder))
     return wh.star().location
 
 
