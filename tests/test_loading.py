@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripstar.plans import analytics as A
 from tripstar.plans.ingest import ingest_file
 from tripstar.plans.integrity import cascade_delete
+from tripstar.plans.loading import batches_with_copies
 from tripstar.sources.warehouse import Warehouse
 
 HEADER = "region,origin_coord,destination_coord,datetime,datasource\n"
@@ -187,3 +188,21 @@ def test_line_numbers_with_gaps_still_give_dense_ids(spark):
     # Batch 9 arrives first: lines 2, 7, 40 get ids 1-3; batch 8 follows with id 4.
     # Points: origins of batch 9 by line (3 3), (1 1), (5 5), then its destination (2 2); then (4 4).
     assert facts == [(1, 1, 2), (2, 2, 4), (3, 3, 3), (4, 4, 5)]
+
+
+def test_copies_of_a_line_load_once_and_only_their_batches_are_singled_out(spark):
+    # Invented lines: batch 9 was delivered twice over, batch 8 was not.
+    line = ("A", "POINT (1 1)", "POINT (2 2)", "2018-05-01 08:00:00", "s")
+    lines = spark.createDataFrame(
+        [(9, 1, *line), (9, 2, *line), (9, 1, *line), (9, 2, *line), (8, 1, *line), (8, 2, *line)],
+        "batch_id long, line_no long, region string, origin_coord string, destination_coord string, "
+        "datetime string, datasource string",
+    )
+    assert [r.batch_id for r in batches_with_copies(lines).collect()] == [9]
+    deliveries = spark.createDataFrame(
+        [(9, 1, T0), (8, 1, T0 + dt.timedelta(minutes=1))], "batch_id long, attempt int, received_at timestamp"
+    )
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tripstar-wh-")).create()
+    wh.load(lines, deliveries)
+    facts = wh.star(origins=True).fact.select("id", "batch_id", "line_no").collect()
+    assert sorted(map(tuple, facts)) == [(1, 9, 1), (2, 9, 2), (3, 8, 1), (4, 8, 2)]

@@ -41,4 +41,4 @@ def ingest_file(
     lines = raw.select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.col("src_seq").alias("line_no"), *RAW_TRIP_COLUMNS)
     when = received_at or dt.datetime.now(dt.timezone.utc)
     delivery = spark.createDataFrame([(int(batch_id), int(attempt), when)], DELIVERY)
-    return wh.load(lines, delivery, validate=validate)
+    return wh.load(lines, delivery, validate=validate, once=True)
