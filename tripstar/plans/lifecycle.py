@@ -56,13 +56,16 @@ def expire_trips(wh: Warehouse, before: dt.date) -> DataFrame:
     ]))
     used = stored(left.select(named.alias("member")).select("member.*").distinct(), "members-in-use")
 
-    def unused(members: DataFrame, table: str) -> DataFrame:
-        return members.join(used.where(F.col("table_name") == table).select("id"), "id", "left_anti")
+    def marked(members: DataFrame, table: str) -> DataFrame:
+        # Written once, as both the archive and the star that is left are taken from these rows.
+        in_use = used.where(F.col("table_name") == table).select("id", F.lit(True).alias("in_use"))
+        return stored(members.join(in_use, "id", "left"), "members-by-use")
 
+    location, source = marked(star.location, "dim_location"), marked(star.source, "dim_datasource")
     expired = {
         "fact_trips": star.fact.where(old),
-        "dim_location": unused(star.location, "dim_location"),
-        "dim_datasource": unused(star.source, "dim_datasource"),
+        "dim_location": location.where("in_use is null").drop("in_use"),
+        "dim_datasource": source.where("in_use is null").drop("in_use"),
     }
     removed = None
     for table, rows in expired.items():
@@ -75,8 +78,7 @@ def expire_trips(wh: Warehouse, before: dt.date) -> DataFrame:
         wh.mark("expire")
     else:
         wh.rewrite(Star(
-            location=star.location.join(expired["dim_location"].select("id"), "id", "left_anti"),
-            source=star.source.join(expired["dim_datasource"].select("id"), "id", "left_anti"),
+            location=location.where("in_use").drop("in_use"), source=source.where("in_use").drop("in_use"),
             fact=left,
         ), "expire")
     return removed
