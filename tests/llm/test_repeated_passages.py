@@ -1,9 +1,11 @@
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tripstar.llm.repeated_passages import cut_repeats
+from tripstar.llm.repeated_passages import cut_repeats, start_blocks
 
 
 def by_definition(rows, length):
@@ -42,3 +44,15 @@ def test_cuts_equal_a_count_of_all_strings(documents, length):
 
 def test_no_documents_have_no_repeats(documents):
     assert cut_repeats(documents([])).collect() == []
+
+
+@pytest.mark.parametrize("data", [b"a" * 3000, b"ab" * 200, bytes(random.Random(5).choices(b"abcdefgh \n", k=100_000))])
+def test_every_start_lies_in_one_block_built_in_little_memory(data):
+    start_blocks(data, 400)  # fills the table of powers, which all texts share
+    tracemalloc.start()
+    _, _, start, n = start_blocks(data, 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    order = np.argsort(start)
+    assert np.array_equal(start[order], np.cumsum(n[order]) - n[order]) and n.sum() == len(data) - 399
+    assert len(data) < 100_000 or peak < 36 * len(data)
