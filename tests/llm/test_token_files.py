@@ -21,6 +21,12 @@ def test_ids_come_back_from_their_blocks(size, bits, seed):
     assert np.array_equal(decode_ids(size, *coded.values()), ids)
 
 
+def test_coded_ids_take_hardly_more_room_than_their_frequencies_ask_for():
+    ids = np.random.default_rng(3).integers(0, 1024, 40_960).astype(np.uint32)
+    shares = np.bincount(ids) / ids.size
+    assert len(encode_ids(ids)["words"]) * 8 < -(shares * np.log2(shares)).sum() * ids.size * 1.005
+
+
 def test_a_damaged_block_is_noticed():
     coded = encode_ids(np.arange(6000, dtype=np.uint32) % 700)
     words = bytearray(coded["words"])

@@ -2,7 +2,8 @@
 
 A file is a table of block groups. Within a group, documents follow each other as one stream
 of ids that is cut into blocks of equal length. Every block has its own range coder, model and
-checksum. The probability of the next id mixes three predictions: what last followed the two
+checksum. The coder is a range variant of asymmetric numeral systems: it codes a block from its
+end to its start, so that decoding, from start to end, needs no carries. The probability of the next id mixes three predictions: what last followed the two
 ids before it, what last followed the one before it, and how frequent ids are in the group.
 The weights of the mixture adapt to how often each prediction came true. All blocks of a group
 advance together, one id at a time, as columns of numpy arrays.
@@ -28,7 +29,7 @@ FORMAT = (
 BLOCK = 4096  # ids per block
 GROUP = 4_000_000  # ids after which a group is closed
 _TOTAL, _SHARES = 24, 18  # bits of all probabilities, and of the frequencies of ids
-_U = np.uint64
+_LEAST = 1 << 31  # a coder's state stays between this and 2**32 times as much
 
 
 class Frequencies:
@@ -41,9 +42,9 @@ class Frequencies:
         if spare < 0:
             raise ValueError(f"a group can hold {1 << _SHARES} different ids at most, not {ids.size}")
         ends = np.cumsum(counts)
-        self.edges = np.r_[0, ends * spare // max(int(ends[-1]), 1) + np.arange(1, ids.size + 1)].astype(np.uint64)
+        self.edges = np.r_[0, ends * spare // max(int(ends[-1]), 1) + np.arange(1, ids.size + 1)].astype(np.int64)
         self.edges[-1] = 1 << _SHARES
-        self.rank_at = np.repeat(np.arange(ids.size, dtype=self.kind), np.diff(self.edges).astype(np.int64))
+        self.rank_at = np.repeat(np.arange(ids.size, dtype=self.kind), np.diff(self.edges))
 
 
 class Mixture:
@@ -55,32 +56,33 @@ class Mixture:
         self.after_one = np.full(blocks << 12, self.none, self.kind)
         self.after_two = np.full(blocks << 13, self.none, self.kind)
         self.hit = np.full((2, blocks * 8), 1 << (_TOTAL - 3), np.int64)  # odds of each prediction, by state
-        self.row = np.arange(blocks)
+        self.row = np.arange(blocks) << np.array([[3], [12], [13]])  # where each block's part of the tables begins
         self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-        self.luck = np.zeros(blocks, np.int64)
+        self.luck = np.zeros(blocks, np.uint8)
 
     def predict(self, n: int):
         """For the first ``n`` blocks: both predicted ranks and the room given to each.
 
         However sure they are, every other id keeps a share: at least ``1 << _SHARES`` are left over.
         """
-        last = self.last[:n]
-        self.slot_one = (self.row[:n] << 12) + (last * 0x9E3B >> 4 & 4095)
-        self.slot_two = (self.row[:n] << 13) + ((last * 0x9E3B + self.before[:n] * 0x85EB5) >> 5 & 8191)
+        state, slot_one, slot_two = self.row[:, :n]
+        key = self.last[:n] * 0x9E3B
+        self.slot_one = (key >> 4 & 4095) + slot_one
+        key += self.before[:n] * 0x85EB5
+        self.slot_two = (key >> 5 & 8191) + slot_two
         self.one, self.two = self.after_one[self.slot_one], self.after_two[self.slot_two]
-        state = (self.one == self.two).astype(np.int64) * 2 + (self.two == self.none) * 4 + self.luck[:n]
-        self.state = (self.row[:n] << 3) + state
+        same, unseen = (self.one == self.two).view(np.uint8), (self.two == self.none).view(np.uint8)
+        self.state = state + (same * 2 + unseen * 4 + self.luck[:n])
         self.odds_two, self.odds_one = self.hit[0][self.state], self.hit[1][self.state]
         room_two = (self.odds_two * 15 >> 4) + 1
-        room_one = ((1 << _TOTAL) - (1 << _SHARES) - 1 - room_two) * self.odds_one >> _TOTAL
-        return room_two.view(np.uint64), (room_one + 1).view(np.uint64)
+        room_one = (((1 << _TOTAL) - (1 << _SHARES) - 1 - room_two) * self.odds_one >> _TOTAL) + 1
+        return room_two, room_one
 
-    def learn(self, rank: np.ndarray) -> None:
+    def learn(self, rank: np.ndarray, two: np.ndarray, one: np.ndarray) -> None:
+        """Take in the next ranks, and where the longer or only the shorter prediction was right."""
         n = rank.size
-        two = rank == self.two
-        one = ~two & (rank == self.one)
-        self.hit[0][self.state] = self.odds_two + ((two.astype(np.int64) << _TOTAL) - self.odds_two >> 5)
-        self.hit[1][self.state] = self.odds_one + np.where(two, 0, (one.astype(np.int64) << _TOTAL) - self.odds_one >> 5)
+        self.hit[0][self.state] = self.odds_two + (two * (1 << _TOTAL) - self.odds_two >> 5)
+        self.hit[1][self.state] = self.odds_one + (one * (1 << _TOTAL) - self.odds_one >> 5) * ~two
         self.after_one[self.slot_one] = rank
         self.after_two[self.slot_two] = rank
         self.luck[:n] = two | one
@@ -116,48 +118,46 @@ def encode_ids(ids: np.ndarray) -> dict[str, bytes]:
     columns[: ids.size] = rank
     columns = np.ascontiguousarray(columns.reshape(blocks, BLOCK).T)
     model, edges = Mixture(blocks, frequencies), frequencies.edges
-    low, width = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
-    words = np.zeros((BLOCK + 2, blocks), np.uint32)
-    sent = np.zeros((BLOCK + 2, blocks), bool)
+    starts, sizes = np.zeros((BLOCK, blocks), np.uint32), np.zeros((BLOCK, blocks), np.uint32)
     for t, n in _steps(ids.size):
         x = columns[t, :n]
         room_two, room_one = model.predict(n)
-        others = _U(1 << _TOTAL) - room_two - room_one
-        start = edges[x] * others >> _U(_SHARES)
-        size = (edges[x + 1] * others >> _U(_SHARES)) - start
-        start += room_two + room_one
-        one, two = x == model.one, x == model.two
-        start = np.where(two, _U(0), np.where(one, room_two, start))
-        size = np.where(two, room_two, np.where(one, room_one, size))
-        unit = width[:n] >> _U(_TOTAL)
-        low[:n] += unit * start
-        width[:n] = unit * size
-        sent[t, :n], words[t, :n] = _settle(low[:n], width[:n])
-        model.learn(x)
-    for t in (BLOCK, BLOCK + 1):
-        sent[t], words[t] = True, low >> _U(32)
-        low <<= _U(32)
+        two = x == model.two
+        one = (x == model.one) & ~two
+        starts[t, :n], sizes[t, :n] = _interval(edges, x, two, one, room_two, room_one)
+        model.learn(x, two, one)
+    del model, columns
+    state, sent = np.full(blocks, _LEAST, np.uint64), np.zeros((BLOCK, blocks), bool)
+    for t, n in reversed(list(_steps(ids.size))):
+        start, size, own = starts[t, :n].astype(np.uint64), sizes[t, :n].astype(np.uint64), state[:n]
+        full = own >= size << np.uint64(63 - _TOTAL)
+        sent[t, :n], starts[t, :n] = full, own & np.uint64(0xFFFFFFFF)  # the words take the place of the starts
+        own >>= full * np.uint64(32)
+        whole = own // size
+        own += whole * (np.uint64(1 << _TOTAL) - size) + start
+    words = starts.T[sent.T].astype("<u4")
     checksums = [zlib.crc32(ids[at : at + BLOCK].astype("<u4").tobytes()) for at in range(0, ids.size, BLOCK)]
     return {
         "table": zlib.compress(np.r_[np.diff(distinct, prepend=0), counts].astype("<u4").tobytes()),
         "block_words": sent.sum(axis=0).astype("<u4").tobytes(), "checksums": np.array(checksums, "<u4").tobytes(),
-        "words": words.T[sent.T].astype("<u4").tobytes(),
+        "words": state.astype("<u8").tobytes() + words.tobytes(),
     }
 
 
-def _settle(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shift 32 bits out, in place, where they are settled or the interval has become narrow."""
-    narrow = width < _U(1 << 32)
-    out = ((low ^ (low + width - _U(1))) < _U(1 << 32)) | narrow
-    word = low >> _U(32)
-    at = np.flatnonzero(out)
-    if at.size:
-        own, room = low[at], width[at]
-        # An interval across a boundary is cut there, so that no carry can follow.
-        across = (own ^ (own + room - _U(1))) >= _U(1 << 32)
-        room = np.where(across, _U(1 << 32) - (own & _U(0xFFFFFFFF)), room)
-        low[at], width[at] = own << _U(32), np.where(room >= _U(1 << 32), _U((1 << 64) - 1), room << _U(32))
-    return out, word
+def _interval(
+    edges: np.ndarray, x: np.ndarray, two: np.ndarray, one: np.ndarray, room_two: np.ndarray, room_one: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the range of each rank ``x`` starts and its size, out of ``1 << _TOTAL``."""
+    predicted = room_two + room_one
+    others = (1 << _TOTAL) - predicted
+    start = edges[x] * others >> _SHARES
+    size = (edges[1:][x] * others >> _SHARES) - start
+    start += predicted
+    np.copyto(start, room_two, where=one)
+    np.copyto(size, room_one, where=one)
+    np.copyto(start, 0, where=two)
+    np.copyto(size, room_two, where=two)
+    return start, size
 
 
 def decode_ids(size: int, table: bytes, block_words: bytes, checksums: bytes, words: bytes) -> np.ndarray:
@@ -165,37 +165,34 @@ def decode_ids(size: int, table: bytes, block_words: bytes, checksums: bytes, wo
     distinct, counts = np.frombuffer(zlib.decompress(table), "<u4").astype(np.int64).reshape(2, -1)
     frequencies = Frequencies(np.cumsum(distinct), counts)
     blocks = -(-size // BLOCK)
-    stream = np.frombuffer(words + b"\0" * 8, "<u4").astype(np.uint64)
+    state = np.frombuffer(words, "<i8", blocks).copy()
+    stream = np.frombuffer(words + b"\0" * 4, "<u4", offset=8 * blocks)
     place = np.r_[0, np.cumsum(np.frombuffer(block_words, "<u4").astype(np.int64))[:-1]]
-    code = stream[place] << _U(32) | stream[place + 1]
-    place += 2
     model, edges = Mixture(blocks, frequencies), frequencies.edges
-    low, width = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
     columns = np.zeros((BLOCK, blocks), frequencies.kind)
-    top, most = _U((1 << _SHARES) - 1), frequencies.kind(frequencies.ids.size - 1)
+    top, most = (1 << _SHARES) - 1, frequencies.kind(frequencies.ids.size - 1)
     for t, n in _steps(size):
         room_two, room_one = model.predict(n)
         predicted = room_two + room_one
-        others = _U(1 << _TOTAL) - predicted
-        unit = width[:n] >> _U(_TOTAL)
-        value = (code[:n] - low[:n]) // unit
-        share = ((value - np.minimum(value, predicted) + _U(1) << _U(_SHARES)) - _U(1)) // others
-        x = frequencies.rank_at[np.minimum(share, top)]
-        two, one = value < room_two, value < predicted
-        # Only a damaged stream leads to a rank that no id has, or beyond its own end.
-        x = np.minimum(np.where(two, model.two, np.where(one, model.one, x)), most)
-        start = edges[x] * others >> _U(_SHARES)
-        size_x = (edges[x + 1] * others >> _U(_SHARES)) - start
-        start = np.where(two, _U(0), np.where(one, room_two, start + predicted))
-        size_x = np.where(two, room_two, np.where(one, room_one, size_x))
-        low[:n] += unit * start
-        width[:n] = unit * size_x
-        out, _ = _settle(low[:n], width[:n])
-        at = np.flatnonzero(out)
-        code[at] = code[at] << _U(32) | stream[np.minimum(place[at], stream.size - 1)]
+        own = state[:n]
+        value = own & (1 << _TOTAL) - 1
+        two = value < room_two
+        one = (value < predicted) & ~two
+        # The division is exact enough: its operands have 42 and 24 bits.
+        share = ((np.maximum(value - predicted, 0) + 1 << _SHARES) - 1) / ((1 << _TOTAL) - predicted)
+        x = frequencies.rank_at[np.minimum(share.astype(np.int64), top)]
+        np.copyto(x, model.one, where=one)
+        np.copyto(x, model.two, where=two)
+        x = np.minimum(x, most)  # only a damaged stream leads to a rank that no id has, or beyond its own end
+        start, room = _interval(edges, x, two, one, room_two, room_one)
+        own >>= _TOTAL
+        own *= room
+        own += value - start
+        at = np.flatnonzero(own < _LEAST)
+        own[at] = own[at] << 32 | stream[np.minimum(place[at], stream.size - 1)]
         place[at] += 1
         columns[t, :n] = x
-        model.learn(x)
+        model.learn(x, two, one)
     ids = frequencies.ids[columns.T.ravel()[:size]].astype("<u4")
     found = [zlib.crc32(ids[at : at + BLOCK].tobytes()) for at in range(0, size, BLOCK)]
     damaged = np.flatnonzero(np.array(found, np.uint32) != np.frombuffer(checksums, "<u4"))

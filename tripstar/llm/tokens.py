@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # White space other than the blanks above; around it the step rule is not checked by _PIECE.
 _MARKS = ".,;:!?*$%&#()-\""  # no apostrophe: it can belong to the letters after it
-_OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f]")
+_OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
 class WordEncoder(dict):
